@@ -12,7 +12,7 @@ short, or not UTF-8 after decryption) reads as NULL, never as an error.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MODE = "ECB"
@@ -80,3 +80,25 @@ def readable(cipher: Column | str, key: bytes | str) -> Column:
     """True when a non-NULL cell decrypts under ``key``; NULL for a NULL cell."""
     c = _col(cipher)
     return F.when(c.isNotNull(), decrypt_text(c, key).isNotNull())
+
+
+# A dictionary of distinct ciphertexts larger than this is not broadcast;
+# cells are then decrypted row by row instead.
+DICTIONARY_MAX_ENTRIES = 1_000_000
+
+
+def decode_by_dictionary(df: DataFrame, cipher_col: str, out_col: str, decoder,
+                         key: bytes | str, max_entries: int = DICTIONARY_MAX_ENTRIES) -> DataFrame:
+    """Add ``out_col`` = ``decoder(cipher_col, key)``, decrypting each distinct ciphertext once.
+
+    ECB cells are deterministic, so a column drawn from a small domain (grades
+    in quarter points, ids of one course) holds few distinct ciphertexts.  The
+    distinct cells are counted first; when there are at most ``max_entries``,
+    they are decrypted once and broadcast-joined back, which turns an AES call
+    per row into a hash lookup.  Otherwise every row is decrypted in place.
+    """
+    cells = df.select(F.col(cipher_col).alias("__cell")).where(F.col("__cell").isNotNull()).distinct()
+    if cells.count() > max_entries:
+        return df.withColumn(out_col, decoder(F.col(cipher_col), key))
+    table = F.broadcast(cells.select("__cell", decoder(F.col("__cell"), key).alias(out_col)))
+    return df.join(table, df[cipher_col] == table["__cell"], "left").drop("__cell")

@@ -29,11 +29,12 @@ def _mean6(sum_hundredths: str, n: str) -> Column:
 
 
 def _grade_parts(grades: DataFrame, key: bytes | str) -> DataFrame:
-    g = crypto.decrypt_decimal(F.col("grade_enc"), key)
-    return grades.select(
+    g = crypto.decode_by_dictionary(grades.select("course_id", "student_id", "grade_enc"),
+                                    "grade_enc", "__grade", crypto.decrypt_decimal, key)
+    return g.select(
         "course_id", "student_id",
-        (g * 100).cast("bigint").alias("__hundredths"),
-        g.isNotNull().cast("bigint").alias("__has"))
+        (F.col("__grade") * 100).cast("bigint").alias("__hundredths"),
+        F.col("__grade").isNotNull().cast("bigint").alias("__has"))
 
 
 def grade_group_stats(grades: DataFrame, key: bytes | str, by: str = "course_id") -> DataFrame:
@@ -124,8 +125,9 @@ def approx_grade_quantiles(grades: DataFrame, key: bytes | str, accuracy: int =
     ``percentile_approx`` returns values taken from the data, with rank error
     at most n / ``accuracy``; the default is far inside 1% of n.
     """
-    g = grades.select("course_id", crypto.decrypt_decimal(F.col("grade_enc"), key)
-                      .cast("double").alias("grade"))
+    g = crypto.decode_by_dictionary(grades.select("course_id", "grade_enc"), "grade_enc",
+                                    "__grade", crypto.decrypt_decimal, key)
+    g = g.select("course_id", F.col("__grade").cast("double").alias("grade"))
     s = g.groupBy("course_id").agg(
         F.count(F.lit(1)).alias("records_count"),
         F.count("grade").alias("__n"),

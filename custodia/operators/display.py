@@ -17,7 +17,9 @@ def _shown_time(c: str):
 
 def grade_cells(grades: DataFrame, key: bytes | str) -> DataFrame:
     """The staff grade listing as displayed: every cell as text."""
-    g = crypto.decrypt_decimal(F.col("grade_enc"), key)
+    grades = crypto.decode_by_dictionary(grades, "grade_enc", "__grade",
+                                         crypto.decrypt_decimal, key)
+    g = F.col("__grade")
     return grades.select(
         "grade_id",
         F.col("grade_id").cast("string").alias("__id_text"),

@@ -133,10 +133,8 @@ def public_courses(course: DataFrame, users: DataFrame, grants: DataFrame,
 
 def decrypted_grades(grades: DataFrame, key: bytes | str) -> DataFrame:
     """Grade rows with the value decrypted to decimal(5,2); ciphertext columns dropped."""
-    return grades.select(
-        "grade_id", "student_id", "course_id",
-        crypto.decrypt_decimal(F.col("grade_enc"), key).alias("grade"),
-        "is_published", "date_entered", "published_date")
+    g = crypto.decode_by_dictionary(grades, "grade_enc", "grade", crypto.decrypt_decimal, key)
+    return g.select(*GRADE_COLUMNS)
 
 
 def grades_staff(grades: DataFrame, users: DataFrame, grants: DataFrame, who: int,
@@ -166,8 +164,8 @@ def published_transcripts(grades: DataFrame, users: DataFrame, course: DataFrame
     g = (grades.where(F.col("is_published") == F.lit(True))
          .join(linked, "student_id", "left_semi")
          .join(names, "course_id", "left"))
-    return g.select("grade_id", "student_id", "course_id", "course_name",
-                    crypto.decrypt_decimal(F.col("grade_enc"), key).alias("grade"),
+    g = crypto.decode_by_dictionary(g, "grade_enc", "grade", crypto.decrypt_decimal, key)
+    return g.select("grade_id", "student_id", "course_id", "course_name", "grade",
                     "published_date")
 
 
