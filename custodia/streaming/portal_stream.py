@@ -22,7 +22,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.functions.timefn import utc_instant
+from custodia.functions.timefn import past_watermark, utc_instant
 from custodia.operators import writes
 from custodia.operators.ids import assign_dense_ids, max_id
 from custodia.schemas import SCHEMAS
@@ -45,7 +45,7 @@ def distinct_calls(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
     """One row per seq across micro-batches; heartbeats dropped after the watermark."""
     return (stream.withColumn("__arrival", utc_instant(F.col("received_at")))
             .withWatermark("__arrival", delay)
-            .where(F.col("seq").isNotNull())
+            .where(past_watermark(F.col("seq").isNotNull(), "__arrival"))
             .dropDuplicatesWithinWatermark(["seq"])
             .drop("__arrival"))
 
