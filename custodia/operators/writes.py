@@ -463,18 +463,28 @@ def apply_own_profile_edits(student: DataFrame, instructor: DataFrame, users: Da
 
 # ---------------------------------------------------------------- reclassification
 
-def reclassify_students(log: DataFrame, student: DataFrame) -> DataFrame:
-    """Owner-issued clearance changes: per student the valid call with the highest seq wins.
+def check_reclassifications(log: DataFrame, student: DataFrame) -> DataFrame:
+    """Owner-issued clearance changes, each with the reason it is ignored, if any.
 
     These are statements of the database owner: no role check, actor ignored.
-    A call is valid when both fields are JSON integers and the student exists.
+    BAD_INPUT when either field is not a JSON integer (or the level does not
+    fit an int); STUDENT_NOT_FOUND when no student row has the id.
     """
     c = commands(log, "reclassify_student")
     v = F.col("v")
     c = (c.withColumn("student_id", J.int_field(v, "student_id"))
          .withColumn("clearance_level", J.int_field(v, "clearance_level").try_cast("int"))
-         .where(F.col("student_id").isNotNull() & F.col("clearance_level").isNotNull())
-         .join(_flag(student, ["student_id"], "known"), "student_id", "left_semi"))
+         .join(_flag(student, ["student_id"], "known"), "student_id", "left"))
+    reason = reason_chain(
+        (F.col("student_id").isNull() | F.col("clearance_level").isNull(), "BAD_INPUT"),
+        (~_known("known"), "STUDENT_NOT_FOUND"),
+    )
+    return c.select("seq", "student_id", "clearance_level", reason.alias("reject_reason"))
+
+
+def reclassify_students(log: DataFrame, student: DataFrame) -> DataFrame:
+    """Per student, the level of its valid clearance change with the highest seq."""
+    c = check_reclassifications(log, student).where(F.col("reject_reason").isNull())
     return c.groupBy("student_id").agg(
         F.max_by("clearance_level", "seq").alias("clearance_level"),
         F.max("seq").alias("last_seq"))

@@ -524,3 +524,22 @@ def reclassify_students(spark: SparkSession, root: str, out: str | None = None)
                          os.path.join(out, "changes"))
     writes.apply_reclassifications(t.student, latest).write.parquet(os.path.join(out, "student"))
     return latest
+
+
+# ---------------------------------------------------------------- whole-log jobs
+
+def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
+    from custodia.plans import replay
+    return replay.rejection_summary(spark, root)
+
+
+def replay_request_log(spark: SparkSession, root: str) -> DataFrame:
+    from custodia.plans import replay
+    return replay.replay_request_log(spark, root, table_key(spark))
+
+
+def governed_extract(spark: SparkSession, root: str, who: int | None = None) -> DataFrame:
+    """The extract of the first TA account, unless ``who`` names another principal."""
+    from custodia.plans import replay
+    t = _t(spark, root)
+    return replay.governed_extract(spark, root, _who(t, "TA", who), table_key(spark))
