@@ -162,3 +162,50 @@ def cascade_delete(targets: DataFrame, student: DataFrame, users: DataFrame,
         "attendance": attendance.join(deleted, "student_id", "left_anti"),
     }
     return o, tables
+
+
+def attendance_without_enrollment(attendance: DataFrame, enrollment: DataFrame) -> DataFrame:
+    """Attendance rows whose (student, course) has no enrollment row.
+
+    New records require enrollment, so such rows come from older loads or
+    later changes and are worth a reviewer's look.
+    """
+    pairs = enrollment.select("student_id", "course_id")
+    return (attendance.select("attendance_id", "student_id", "course_id")
+            .join(pairs, ["student_id", "course_id"], "left_anti")
+            .select("attendance_id", "student_id", "course_id"))
+
+
+def stale_ta_assignments(ta_course: DataFrame, users: DataFrame) -> DataFrame:
+    """TA assignments whose account is missing or no longer holds the TA role.
+
+    Such rows grant nothing (scope checks require the TA role) but linger in
+    the assignment table.  ``problem`` is UNKNOWN_USER or NOT_A_TA; the
+    account's current role is shown.
+    """
+    roles = users.select(F.col("user_id").alias("ta_user_id"), "role",
+                         F.lit(True).alias("__known"))
+    j = ta_course.select("assignment_id", "ta_user_id", "course_id").join(
+        roles, "ta_user_id", "left")
+    problem = (F.when(F.col("__known").isNull(), F.lit("UNKNOWN_USER"))
+               .when(F.coalesce(F.col("role") != "TA", F.lit(True)), F.lit("NOT_A_TA")))
+    return (j.select("assignment_id", "ta_user_id", "course_id", "role",
+                     problem.alias("problem"))
+            .where(F.col("problem").isNotNull()))
+
+
+def publication_anomalies(grades: DataFrame) -> DataFrame:
+    """Grade rows whose publication date disagrees with the published flag.
+
+    PUBLISHED_WITHOUT_DATE: published with no date; UNPUBLISHED_WITH_DATE:
+    unpublished yet dated; PUBLISHED_BEFORE_ENTERED: dated before entry.
+    """
+    issue = (F.when(F.col("is_published") & F.col("published_date").isNull(),
+                    F.lit("PUBLISHED_WITHOUT_DATE"))
+             .when(~F.col("is_published") & F.col("published_date").isNotNull(),
+                   F.lit("UNPUBLISHED_WITH_DATE"))
+             .when(F.col("published_date") < F.col("date_entered"),
+                   F.lit("PUBLISHED_BEFORE_ENTERED")))
+    return (grades.select("grade_id", "is_published", "date_entered", "published_date",
+                          issue.alias("issue"))
+            .where(F.col("issue").isNotNull()))

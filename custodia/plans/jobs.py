@@ -543,3 +543,19 @@ def governed_extract(spark: SparkSession, root: str, who: int | None = None) ->
     from custodia.plans import replay
     t = _t(spark, root)
     return replay.governed_extract(spark, root, _who(t, "TA", who), table_key(spark))
+
+
+# ---------------------------------------------------------------- review audits
+
+def attendance_without_enrollment(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return integrity.attendance_without_enrollment(t.attendance, t.enrollment)
+
+
+def stale_ta_assignments(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return integrity.stale_ta_assignments(t.ta_course, t.user_accounts)
+
+
+def publication_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.publication_anomalies(_t(spark, root).grades)

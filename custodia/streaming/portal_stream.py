@@ -91,14 +91,18 @@ def ingested_calls(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- applied writes
 
-def _high_water(spark: SparkSession, root: str, id_col: str, start_max: int) -> int:
-    """Largest id handed out so far: the start maximum or any committed batch's ids."""
-    path = os.path.join(root, "outcomes")
+def _high_water(spark: SparkSession, root: str, start_max: int) -> int:
+    """Largest id handed out so far: the start maximum or any committed batch's last id.
+
+    Each batch records its high-water mark as one row under ``high_water``,
+    so this reads one tiny file per earlier batch, not their outcomes.
+    """
+    path = os.path.join(root, "high_water")
     try:
-        done = spark.read.parquet(path)
+        marks = spark.read.parquet(path)
     except Exception:
         return start_max
-    v = done.agg(F.max(id_col).alias("m")).collect()[0].m
+    v = marks.agg(F.max("last_id").alias("m")).collect()[0].m
     return max(start_max, int(v)) if v is not None else start_max
 
 
@@ -110,14 +114,14 @@ def applier_batch(root: str, check, id_col: str, outcome_cols, new_rows, table_n
     ids continue after the highest id of earlier batches, so they are unique
     and above every id that existed at start, in arrival order across batches.
     """
-    outputs = ["outcomes", table_name, "rejected"]
+    outputs = ["outcomes", table_name, "rejected", "high_water"]
 
     def run(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         if committed(spark, root, outputs, batch_id):
             return
         checked = check(df).persist()
-        base = _high_water(spark, root, id_col, start_max)
+        base = _high_water(spark, root, start_max)
         ok = F.col("reject_reason").isNull()
         numbered = (assign_dense_ids(checked.where(ok), "seq", id_col, base)
                     .unionByName(checked.where(~ok).withColumn(id_col, F.lit(None).cast("bigint"))))
@@ -125,6 +129,10 @@ def applier_batch(root: str, check, id_col: str, outcome_cols, new_rows, table_n
         write_batch(new_rows(numbered), root, table_name, batch_id)
         write_batch(writes.rejected(outcome_cols(numbered)), root, "rejected", batch_id)
         write_batch(outcome_cols(numbered), root, "outcomes", batch_id)
+        last = numbered.agg(F.max(id_col).alias("m")).collect()[0].m
+        mark = spark.createDataFrame([(max(base, int(last)) if last is not None else base,)],
+                                     "last_id long")
+        write_batch(mark, root, "high_water", batch_id)
         numbered.unpersist()
         checked.unpersist()
 
