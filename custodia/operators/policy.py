@@ -89,10 +89,15 @@ def with_actor(calls: DataFrame, users: DataFrame, grants: DataFrame,
     ``actor_instructor_id``, ``actor_known`` and ``allowed``.  ``allowed`` is
     true exactly when the actor has an account with a non-NULL role whose
     (role, operation) pair is granted, except that Admins may not request roles.
-    The join to accounts is on ``actor_user_id``; a hot actor (a bulk-import
-    account) is split by adaptive skew-join handling.
     """
-    actors = users.select(
+    # Accounts are first cut down to the distinct actors of these calls.  That
+    # side is small whenever few accounts make many calls, so adaptive
+    # execution broadcasts it at run time and a hot actor's calls are never
+    # gathered into one task; otherwise the join is a plain shuffle join.
+    present = (calls.select("actor_user_id").where(F.col("actor_user_id").isNotNull())
+               .distinct())
+    actors = users.join(present.select(F.col("actor_user_id").alias("user_id")), "user_id",
+                        "left_semi").select(
         F.col("user_id").alias("actor_user_id"),
         F.col("role").alias("actor_role"),
         F.col("clearance_level").alias("actor_clearance"),

@@ -31,7 +31,7 @@ from custodia.operators.policy import authorize_requests, first_account
 from custodia.runtime import materialize, new_run_folder
 from custodia.schemas import RECORD_TABLES
 from custodia.sources import portal_log
-from custodia.sources.tables import Tables, append_rows, with_defaults
+from custodia.sources.tables import Tables, append_rows, ntz_literal, with_defaults
 
 # Key of the records export these jobs read (AES-256, hex); a test key.
 EXPORT_KEY_HEX = "3b9f0c52e1d74a86b20f5c19e8a7d3046f21c8b95a7e30d4c16b8f2e09a5d7c3"
@@ -399,7 +399,7 @@ def assign_ids(spark: SparkSession, root: str) -> DataFrame:
 def stale_pending_requests(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
                            days: int = 30) -> DataFrame:
     rr = _t(spark, root).role_requests
-    now = F.lit(as_of).cast("timestamp_ntz")
+    now = ntz_literal(as_of)
     cutoff = now - F.expr(f"INTERVAL {int(days)} DAYS")
     age = F.expr("timestampdiff(DAY, request_date, __as_of)").cast("int")
     return (rr.where((F.col("status") == "Pending") & (F.col("request_date") <= cutoff))

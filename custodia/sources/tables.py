@@ -59,6 +59,12 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+def ntz_literal(value) -> "F.Column":
+    """A wall-clock ``timestamp_ntz`` literal, independent of any time zone setting."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def with_defaults(df: DataFrame, name: str, load_time) -> DataFrame:
     """Fill omitted values with the column defaults of table ``name``.
 
@@ -66,7 +72,7 @@ def with_defaults(df: DataFrame, name: str, load_time) -> DataFrame:
     result has exactly the table's schema.
     """
     out = conform(df, name)
-    now = load_time if hasattr(load_time, "alias") else F.lit(load_time)
+    now = load_time if hasattr(load_time, "alias") else ntz_literal(load_time)
     for col, default in DEFAULTS.get(name, {}).items():
         value = now if default == "now" else F.lit(default)
         dtype = SCHEMAS[name][col].dataType
