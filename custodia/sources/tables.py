@@ -2,7 +2,8 @@
 
 Tables are Parquet, one folder or file per table under a root path.  Reads
 always pass the explicit schema, so nothing is inferred and column pruning and
-filter pushdown reach the scan.  Parquet tables cannot be updated in place, so
+filter pushdown reach the scan; files written before a column was added (the
+account profile columns, for instance) read that column as NULL.  Parquet tables cannot be updated in place, so
 write jobs produce a new table state in a new folder (copy-on-write) or append
 new files to a table folder.
 """
