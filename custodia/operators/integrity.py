@@ -168,7 +168,7 @@ def attendance_without_enrollment(attendance: DataFrame, enrollment: DataFrame)
     """Attendance rows whose (student, course) has no enrollment row.
 
     New records require enrollment, so such rows come from older loads or
-    later changes and are worth a reviewer's look.
+    later changes and are worth an auditor's look.
     """
     pairs = enrollment.select("student_id", "course_id")
     return (attendance.select("attendance_id", "student_id", "course_id")
