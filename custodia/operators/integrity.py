@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custodia.operators.joins import bounded_broadcast
 from custodia.schemas import (
     DOMAINS,
     MAX_LENGTH,
@@ -145,7 +146,9 @@ def cascade_delete(targets: DataFrame, student: DataFrame, users: DataFrame,
                .when(F.col("__linked").isNotNull(), F.lit("BLOCKED"))
                .otherwise(F.lit("DELETED")))
     o = o.select("student_id", outcome.alias("outcome"))
-    deleted = o.where(F.col("outcome") == "DELETED").select("student_id")
+    # The deleted ids are usually few next to the child tables: broadcast them
+    # when a count allows, so the children are filtered without a shuffle.
+    deleted = bounded_broadcast(o.where(F.col("outcome") == "DELETED").select("student_id"))
 
     def removed(child: DataFrame, name: str) -> DataFrame:
         return (child.join(deleted, "student_id", "left_semi").groupBy("student_id")

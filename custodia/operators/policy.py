@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custodia.errors import AccessDenied
+from custodia.operators.joins import bounded_broadcast
 
-# A grant table larger than this is not broadcast; Spark then picks the join itself.
-GRANT_BROADCAST_MAX_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -77,8 +76,7 @@ def require(users: DataFrame, grants: DataFrame, who: int | None, operation: str
 def grant_table(grants: DataFrame) -> DataFrame:
     """Distinct (role, operation) pairs marked ``granted``, broadcast when provably small."""
     g = grants.select("role", "operation").dropDuplicates().withColumn("granted", F.lit(True))
-    n = g.count()
-    return F.broadcast(g) if n <= GRANT_BROADCAST_MAX_ROWS else g
+    return bounded_broadcast(g)
 
 
 def with_actor(calls: DataFrame, users: DataFrame, grants: DataFrame,

@@ -25,6 +25,7 @@ from custodia.functions import crypto
 from custodia.functions import jsonfields as J
 from custodia.functions import text as T
 from custodia.operators.ids import assign_dense_ids, max_id
+from custodia.operators.joins import bounded_broadcast
 from custodia.operators.policy import with_actor
 from custodia.schemas import ROLES
 from custodia.sources.portal_log import commands
@@ -164,7 +165,7 @@ def apply_publications(grades: DataFrame, outcomes: DataFrame) -> DataFrame:
     finals = outcomes.where("final").select(
         "grade_id", F.col("publish").alias("__pub"), F.col("published_date").alias("__pdate"),
         F.lit(True).alias("__hit"))
-    g = grades.join(finals, "grade_id", "left")
+    g = grades.join(bounded_broadcast(finals), "grade_id", "left")
     new_grades = g.select(
         *[F.when(_known("__hit"), F.col("__pub")).otherwise(F.col("is_published"))
           .alias("is_published") if n == "is_published" else
@@ -325,11 +326,11 @@ def apply_decisions(role_requests: DataFrame, users: DataFrame,
         "request_id",
         F.when(F.col("operation") == "approve_role_request", F.lit("Approved"))
         .otherwise(F.lit("Denied")).alias("__new_status"))
-    new_requests = role_requests.join(decided, "request_id", "left").select(
+    new_requests = role_requests.join(bounded_broadcast(decided), "request_id", "left").select(
         *[F.coalesce(F.col("__new_status"), F.col("status")).alias("status")
           if n == "status" else F.col(n) for n in role_requests.columns])
     promoted = outcomes.where("final").select("user_id", F.col("new_role").alias("__new_role"))
-    new_users = users.join(promoted, "user_id", "left").select(
+    new_users = users.join(bounded_broadcast(promoted), "user_id", "left").select(
         *[F.when(F.col("__new_role").isNotNull(), F.col("__new_role")).otherwise(F.col("role"))
           .alias("role") if n == "role" else F.col(n) for n in users.columns])
     return {"role_requests": new_requests, "user_accounts": new_users}
@@ -353,7 +354,7 @@ def _overwrite(table: DataFrame, key: str, changes: DataFrame, fields: list[str]
     """Keyed update: rows whose key is in ``changes`` take its ``fields`` (NULLs included)."""
     ch = changes.select(F.col("__key").alias(key), *[F.col(f).alias(f"__new_{f}") for f in fields],
                         F.lit(True).alias("__hit"))
-    j = table.join(ch, key, "left")
+    j = table.join(bounded_broadcast(ch), key, "left")
     return j.select(*[
         F.when(_known("__hit"), F.col(f"__new_{n}")).otherwise(F.col(n)).alias(n)
         if n in fields else F.col(n) for n in table.columns])

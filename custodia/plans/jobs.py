@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from custodia.functions import crypto
 from custodia.operators import accounts, aggregates, display, integrity, reads, writes
 from custodia.operators.ids import assign_dense_ids, max_id
+from custodia.operators.joins import bounded_broadcast
 from custodia.operators.policy import authorize_requests, first_account
 from custodia.runtime import materialize, new_run_folder
 from custodia.schemas import RECORD_TABLES
@@ -367,7 +368,7 @@ def cascade_delete(spark: SparkSession, root: str, targets: DataFrame | None = N
                                                 t.enrollment, t.grades, t.attendance)
     out = out or new_run_folder(spark, "cascade_delete")
     result = materialize(spark, outcomes, os.path.join(out, "outcomes"))
-    deleted = result.where(F.col("outcome") == "DELETED").select("student_id")
+    deleted = bounded_broadcast(result.where(F.col("outcome") == "DELETED").select("student_id"))
     for name, table in (("student", t.student), ("enrollment", t.enrollment),
                         ("grades", t.grades), ("attendance", t.attendance)):
         table.join(deleted, "student_id", "left_anti").write.parquet(os.path.join(out, name))
