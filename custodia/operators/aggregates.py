@@ -135,3 +135,20 @@ def approx_grade_quantiles(grades: DataFrame, key: bytes | str, accuracy: int =
     return (s.where((F.col("records_count") >= min_rows) & (F.col("__n") > 0))
             .select("course_id", "records_count",
                     F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p90")))
+
+
+def safe_grade_histogram(grades: DataFrame, key: bytes | str, band: int = 10,
+                         min_rows: int = MIN_GROUP_ROWS) -> DataFrame:
+    """Decrypted grades per course in bands of ``band`` points, withholding small bands.
+
+    ``band_start`` is the grade rounded down to a multiple of ``band``; NULL
+    and unreadable grades are left out.  A (course, band) cell with fewer
+    than ``min_rows`` rows is not shown, so no single grade can be read off
+    the histogram.
+    """
+    g = crypto.decode_by_dictionary(grades.select("course_id", "grade_enc"), "grade_enc",
+                                    "__grade", crypto.decrypt_decimal, key)
+    cells = (g.where(F.col("__grade").isNotNull())
+             .withColumn("band_start", (F.floor(F.col("__grade") / band) * band).cast("int"))
+             .groupBy("course_id", "band_start").agg(F.count(F.lit(1)).alias("records_count")))
+    return cells.where(F.col("records_count") >= min_rows)

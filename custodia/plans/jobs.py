@@ -560,3 +560,8 @@ def stale_ta_assignments(spark: SparkSession, root: str) -> DataFrame:
 
 def publication_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return integrity.publication_anomalies(_t(spark, root).grades)
+
+
+def safe_grade_histogram(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return aggregates.safe_grade_histogram(t.grades, table_key(spark))

@@ -300,3 +300,19 @@ def test_results_do_not_depend_on_partitioning(seed):
     b = {tuple(r) for r in writes.publish_grades(log.repartition(7), seed.user_accounts,
                                                  seed.proc_grants, seed.grades).collect()}
     assert a == b
+
+
+def test_grade_histogram_withholds_small_bands(seed, spark):
+    from tests.fixtures import ts
+    extra = spark.createDataFrame(
+        [(10 + i, 4, 1, str(v), True) for i, v in enumerate(["81.00", "89.75", "70.25"])],
+        "grade_id long, student_id long, course_id long, g string, p boolean",
+    ).select("grade_id", crypto.encrypt(F.col("student_id"), TEST_KEY).alias("student_id_enc"),
+             "student_id", "course_id", crypto.encrypt(F.col("g"), TEST_KEY).alias("grade_enc"),
+             F.col("p").alias("is_published"), F.lit(ts(1)).cast("timestamp_ntz")
+             .alias("date_entered"), F.lit(None).cast("timestamp_ntz").alias("published_date"))
+    grades = seed.grades.unionByName(extra)
+    got = {(r.course_id, r.band_start): r.records_count
+           for r in aggregates.safe_grade_histogram(grades, TEST_KEY).collect()}
+    # Course 1 holds 88.50, 83.00, 81.00, 89.75 (band 80) and 75.00, 70.25 (band 70).
+    assert got == {(1, 80): 4}
