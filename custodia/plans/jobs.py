@@ -28,7 +28,8 @@ from custodia.functions import crypto
 from custodia.operators import accounts, aggregates, display, integrity, reads, writes
 from custodia.operators.ids import assign_dense_ids, max_id
 from custodia.operators.joins import bounded_broadcast
-from custodia.operators.policy import authorize_requests, first_account
+from custodia.operators import policy
+from custodia.operators.policy import first_account
 from custodia.runtime import materialize, new_run_folder
 from custodia.schemas import RECORD_TABLES
 from custodia.sources import portal_log
@@ -193,9 +194,9 @@ def profile_visibility(spark: SparkSession, root: str) -> DataFrame:
     return reads.profile_visibility(t.user_accounts, t.ta_course, t.enrollment, t.student)
 
 
-def authorize(spark: SparkSession, root: str) -> DataFrame:
+def authorize_requests(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return authorize_requests(t.portal_requests, t.user_accounts, t.proc_grants)
+    return policy.authorize_requests(t.portal_requests, t.user_accounts, t.proc_grants)
 
 
 # ---------------------------------------------------------------- display and export

@@ -16,7 +16,7 @@ NO_PYTHON_OR_CARTESIAN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduc
 JOBS = ["safe_avg_grades", "safe_avg_by_department", "grades_staff", "attendance_ta",
         "attendance_staff", "student_profiles", "attendance_visibility", "profile_visibility",
         "check_foreign_keys", "check_unique_keys", "check_row_rules", "resolve_logins",
-        "verify_credentials", "authorize", "dashboard_counts", "search_rows",
+        "verify_credentials", "authorize_requests", "dashboard_counts", "search_rows",
         "published_transcripts", "approx_grade_quantiles"]
 
 
