@@ -7,6 +7,8 @@ Spark runs as a partial (map-side) aggregation followed by one shuffle on seq.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,8 +88,6 @@ def write_ingested(checked: DataFrame, folder: str) -> None:
     Outputs are keyed by seq and written in full each run, so rerunning on the
     same input writes the same rows.
     """
-    import os
-
     ok = checked.where(F.col("status") == "OK")
     for op in BODY_FIELDS:
         rows = ok.where(F.col("operation") == op).select(
