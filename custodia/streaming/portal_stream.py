@@ -62,7 +62,11 @@ def ingest_batch(root: str):
             return
         checked = portal_log.validated_calls(df)
         checked.persist()
-        for op in portal_log.BODY_FIELDS:
+        # Only operations present in this batch get a command folder; the list
+        # is bounded by the number of known operations.
+        present = [r.operation for r in checked.where(F.col("status") == "OK")
+                   .select("operation").distinct().collect()]
+        for op in (o for o in portal_log.BODY_FIELDS if o in present):
             write_batch(checked.where((F.col("status") == "OK") & (F.col("operation") == op))
                         .select("seq", "actor_user_id", "submitted_at", "received_at",
                                 *portal_log.typed_fields(op)),
