@@ -125,3 +125,31 @@ def test_attendance_ids_follow_seq_among_accepted(seed, calls):
     assert accepted == sorted(accepted)
     # Accepted plus rejected is the input, each call once.
     assert [seq for seq, _ in got] == [r[0] for r in rows]
+
+
+@SETTINGS
+@given(levels=st.lists(st.one_of(st.none(), st.integers(1, 5)), min_size=5, max_size=5))
+def test_more_clearance_never_hides_a_row(seed, spark, levels):
+    from pyspark.sql import functions as F
+
+    from custodia.operators import reads
+
+    student = seed.student
+    for sid, lvl in enumerate(levels, start=1):
+        student = student.withColumn(
+            "clearance_level",
+            F.when(F.col("student_id") == sid, F.lit(lvl).cast("int"))
+            .otherwise(F.col("clearance_level")))
+    shown = []
+    for reader_level in range(1, 6):
+        users = seed.user_accounts.withColumn(
+            "clearance_level",
+            F.when(F.col("user_id") == 2, F.lit(reader_level)).otherwise(F.col("clearance_level")))
+        rows = reads.attendance_staff(seed.attendance, student, users, seed.proc_grants, 2)
+        shown.append({r.attendance_id for r in rows.collect()})
+    for lower, higher in zip(shown, shown[1:]):
+        assert lower <= higher
+    # Students without a level never show, whatever the reader's level.
+    hidden = {i for i, lvl in enumerate(levels, start=1) if lvl is None}
+    owner = {r.attendance_id: r.student_id for r in seed.attendance.collect()}
+    assert all(owner[a] not in hidden for a in shown[-1])
