@@ -73,13 +73,21 @@ def resolve_logins(attempts: DataFrame, users: DataFrame, key: bytes | str) -> D
 
 
 def shared_usernames(users: DataFrame, key: bytes | str) -> DataFrame:
-    """Decrypted usernames held by two or more accounts, compared exactly."""
-    c = credentials(users, key).where(F.col("username").isNotNull())
-    return (c.groupBy("username")
-            .agg(F.count(F.lit(1)).alias("accounts"),
-                 F.array_sort(F.collect_set("role")).alias("roles"),
-                 F.min("user_id").alias("first_user_id"))
-            .where(F.col("accounts") >= 2))
+    """Decrypted usernames held by two or more accounts, compared exactly.
+
+    Cells are deterministic under one key, so equal usernames have equal
+    ciphertexts: accounts are grouped on the cell itself and only the shared
+    groups are decrypted.  Cells that do not decrypt (another key) drop out.
+    """
+    shared = (users.where(F.col("username_enc").isNotNull())
+              .groupBy("username_enc")
+              .agg(F.count(F.lit(1)).alias("accounts"),
+                   F.array_sort(F.collect_set("role")).alias("roles"),
+                   F.min("user_id").alias("first_user_id"))
+              .where(F.col("accounts") >= 2))
+    return (shared.select(crypto.decrypt_text(F.col("username_enc"), key).alias("username"),
+                          "accounts", "roles", "first_user_id")
+            .where(F.col("username").isNotNull()))
 
 
 def unlinked_accounts(users: DataFrame, student: DataFrame, instructor: DataFrame) -> DataFrame:

@@ -98,3 +98,16 @@ def test_decrypted_id_copies_match(spark, root):
     rows = jobs.decrypt_columns(spark, root).collect()
     assert all(r.id_matches in (True, None) for r in rows)
     assert sum(1 for r in rows if r.id_matches) > 0.9 * len(rows)
+
+
+def test_shared_usernames_equal_grouping_after_decryption(spark, root):
+    from custodia.operators import accounts
+
+    key = jobs.table_key(spark)
+    users = spark.read.parquet(os.path.join(root, "user_accounts.parquet"))
+    c = accounts.credentials(users, key).where(F.col("username").isNotNull())
+    brute = c.groupBy("username").agg(
+        F.count(F.lit(1)).alias("accounts"), F.array_sort(F.collect_set("role")).alias("roles"),
+        F.min("user_id").alias("first_user_id")).where(F.col("accounts") >= 2)
+    got = sorted(tuple(r) for r in jobs.shared_usernames(spark, root).collect())
+    assert got == sorted(tuple(r) for r in brute.collect()) and got
