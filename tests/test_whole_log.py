@@ -67,3 +67,24 @@ def test_replay_lets_earlier_epochs_change_later_checks(spark, tmp_path):
            replay.replay_request_log(spark, root, TEST_KEY, epochs=1).collect()}
     assert one[1] is None and one[2] == "ROLE_DENIED" and one[3] == "ROLE_DENIED"
     assert one[4] == "GRADE_NOT_FOUND"
+
+
+def test_governed_extract_holds_only_what_the_principal_may_read(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    from custodia.operators.policy import first_account
+    from custodia.sources.tables import Tables
+
+    users = Tables(spark, root).user_accounts
+    expected = {
+        "TA": {"public_courses", "attendance", "student_profiles", "my_profile"},
+        "Admin": {"public_courses", "grades", "attendance", "users", "pending_requests",
+                  "student_profiles", "my_profile"},
+        "Guest": {"public_courses", "my_profile"},
+        "Student": {"public_courses", "grades", "attendance", "student_profiles", "my_profile"},
+    }
+    for role, tables in expected.items():
+        who = first_account(users, role, "student_id" if role == "Student" else None)
+        got = {r.table_name: r.row_count
+               for r in replay.governed_extract(spark, root, who, TEST_KEY).collect()}
+        assert set(got) == tables, role
+        assert got["my_profile"] == 1
