@@ -40,12 +40,22 @@ def reason_chain(*checks: tuple[Column, str]) -> Column:
     return out
 
 
-def _flag(df: DataFrame, cols: list[str], name: str) -> DataFrame:
-    """Distinct key tuples of a lookup table, with ``name`` = true: a left join never multiplies."""
+def _flag(df: DataFrame, cols: list[str], name: str, probe: DataFrame | None = None) -> DataFrame:
+    """Distinct key tuples of a lookup table, with ``name`` = true: a left join never multiplies.
+
+    With ``probe`` (the calls being checked), the table is first cut down to
+    the keys the calls ask about, by a semi-join against their distinct keys,
+    broadcast when a count proves them few.  A batch of calls then never
+    deduplicates or shuffles a whole large table such as enrollment or grades.
+    """
     not_null = F.lit(True)
     for c in cols:
         not_null = not_null & F.col(c).isNotNull()
-    return df.select(*cols).where(not_null).dropDuplicates().withColumn(name, F.lit(True))
+    keys = df.select(*cols).where(not_null)
+    if probe is not None:
+        asked = bounded_broadcast(probe.select(*cols).where(not_null).distinct())
+        keys = keys.join(asked, cols, "left_semi")
+    return keys.dropDuplicates().withColumn(name, F.lit(True))
 
 
 def _known(name: str) -> Column:
@@ -91,10 +101,12 @@ def check_grade_entries(log: DataFrame, users: DataFrame, grants: DataFrame,
     c = (c.withColumn("student_id", J.int_field(F.col("v"), "student_id"))
          .withColumn("course_id", J.int_field(F.col("v"), "course_id"))
          .withColumn("grade", J.decimal_field(F.col("v"), "grade", 5, 2)))
-    st = student.select("student_id", F.col("clearance_level").alias("student_clearance")) \
-        .where(F.col("student_id").isNotNull()).dropDuplicates(["student_id"])
+    asked = bounded_broadcast(c.select("student_id").where(F.col("student_id").isNotNull())
+                              .distinct())
+    st = (student.select("student_id", F.col("clearance_level").alias("student_clearance"))
+          .join(asked, "student_id", "left_semi").dropDuplicates(["student_id"]))
     c = (c.join(st, "student_id", "left")
-         .join(_flag(course, ["course_id"], "course_known"), "course_id", "left"))
+         .join(_flag(course, ["course_id"], "course_known", c), "course_id", "left"))
     bad = (~J.is_object(F.col("v")) | F.col("student_id").isNull()
            | F.col("course_id").isNull() | F.col("grade").isNull())
     reason = reason_chain(
@@ -143,8 +155,8 @@ def publish_grades(log: DataFrame, users: DataFrame, grants: DataFrame,
     """
     c = with_actor(commands(log, "set_grade_published"), users, grants)
     c = (c.withColumn("grade_id", J.int_field(F.col("v"), "grade_id"))
-         .withColumn("publish", J.bool_field(F.col("v"), "publish"))
-         .join(_flag(grades, ["grade_id"], "grade_known"), "grade_id", "left"))
+         .withColumn("publish", J.bool_field(F.col("v"), "publish")))
+    c = c.join(_flag(grades, ["grade_id"], "grade_known", c), "grade_id", "left")
     bad = ~J.is_object(F.col("v")) | F.col("grade_id").isNull() | F.col("publish").isNull()
     reason = reason_chain(
         (~F.col("allowed"), "ROLE_DENIED"),
@@ -190,11 +202,11 @@ def check_attendance_records(log: DataFrame, users: DataFrame, grants: DataFrame
          .withColumn("course_id", J.int_field(F.col("v"), "course_id"))
          .withColumn("status", J.bool_field(F.col("v"), "status")))
     assigned = ta_course.select(F.col("ta_user_id").alias("actor_user_id"), "course_id")
-    c = (c.join(_flag(student, ["student_id"], "student_known"), "student_id", "left")
-         .join(_flag(course, ["course_id"], "course_known"), "course_id", "left")
-         .join(_flag(assigned, ["actor_user_id", "course_id"], "assigned"),
+    c = (c.join(_flag(student, ["student_id"], "student_known", c), "student_id", "left")
+         .join(_flag(course, ["course_id"], "course_known", c), "course_id", "left")
+         .join(_flag(assigned, ["actor_user_id", "course_id"], "assigned", c),
                ["actor_user_id", "course_id"], "left")
-         .join(_flag(enrollment, ["student_id", "course_id"], "enrolled"),
+         .join(_flag(enrollment, ["student_id", "course_id"], "enrolled", c),
                ["student_id", "course_id"], "left"))
     bad = (~J.is_object(F.col("v")) | F.col("student_id").isNull()
            | F.col("course_id").isNull() | F.col("status").isNull())
@@ -373,7 +385,7 @@ def edit_student_profiles(log: DataFrame, users: DataFrame, grants: DataFrame,
     c = c.withColumn("student_id", J.int_field(v, "student_id"))
     for f in ("full_name", "email", "department"):
         c = c.withColumn(f, T.cut(T.trim(J.string_field(v, f)), 100))
-    c = c.join(_flag(student, ["student_id"], "student_known"), "student_id", "left")
+    c = c.join(_flag(student, ["student_id"], "student_known", c), "student_id", "left")
     bad = ~J.is_object(v) | F.col("student_id").isNull()
     for f in ("full_name", "email", "department"):
         bad = bad | F.col(f).isNull() | (F.col(f) == "")
