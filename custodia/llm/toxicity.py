@@ -24,7 +24,7 @@ MIN_DOCUMENTS = 5
 STEPS = 300
 LEARNING_RATE = 0.2
 SHRINKAGE = 1e-3
-TOXIC_FROM = 0.5
+TOXIC_FROM = 0.3
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -129,7 +129,7 @@ def score_toxicity(docs: DataFrame, model: OrdinalModel, id_col: str = "doc_id",
     """One row per row of ``docs``: id, ``expected_severity``, ``grade`` and ``toxic``.
 
     ``grade`` is the most probable grade, and ``toxic`` tells whether a grade
-    above 0 is more likely than not.  NULL and empty texts have no words and
+    above 0 has a probability of TOXIC_FROM or more.  NULL and empty texts have no words and
     get the severity of a text without evidence.  Repeated rows give repeated
     results; an empty table gives an empty one.  Other columns are ignored.
     """
