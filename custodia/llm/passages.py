@@ -8,10 +8,11 @@ dropped, which leaves about one window in 23 shingles.
 
 If a passage of 50 words stands in two texts, its smallest shingle heads a
 window in both, for every hash function.  Windows with the same shingle are
-joined to the first of them, overlapping windows of the same two documents are
-merged, and both texts are then compared word for word: a window of 50 words
-counts as repeated when 8 of 9 of its shingles stand in the other text, which
-is a Jaccard similarity of 0.8 for windows of equal length.
+joined to the first document that has one.  Two documents that share at least
+two windows are then compared word for word: 50 words count as repeated when 8
+of 9 of their shingles stand in the other text, which is a Jaccard similarity of
+0.8 for stretches of equal length.  A short common line rarely heads two
+windows, so it seldom causes a comparison.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from custodia.llm.words import SHINGLE_WORDS, mix, shingles, word_hashes
 from custodia.runtime import materialize, new_run_folder
 
-HASHES = 4
+MIN_SHARED_WINDOWS = 2
 PASSAGE_WORDS = 50
 WINDOW = PASSAGE_WORDS - SHINGLE_WORDS + 1
 _SEEDS = np.array([0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0, 0x082EFA98EC4E6C89], np.uint64)
@@ -68,24 +69,19 @@ def compact_windows(hashes: np.ndarray) -> list[tuple[int, int, int]]:
 
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for docs in batches:
-        keys, rows = [], []
+        keys, owners = [], []
         for doc, text in zip(docs["id"], docs["text"], strict=True):
             own = shingles(word_hashes(text))
             for seed in _SEEDS if len(own) >= WINDOW else ():
                 hashes = mix(own ^ seed)
-                found = np.array(compact_windows(hashes), np.int64).reshape(-1, 3)
-                keys.append(hashes[found[:, 0]].view(np.int64))
-                rows.append(np.column_stack([np.full(len(found), doc, np.int64), found[:, 0]]))
-            if len(rows) > 20_000:
-                yield _window_frame(keys, rows)
-                keys, rows = [], []
-        if rows:
-            yield _window_frame(keys, rows)
-
-
-def _window_frame(keys: list[np.ndarray], rows: list[np.ndarray]) -> pd.DataFrame:
-    all_ = np.concatenate(rows)
-    return pd.DataFrame({"key": np.concatenate(keys), "id": all_[:, 0], "place": all_[:, 1].astype(np.int32)})
+                heads = [at for at, _, _ in compact_windows(hashes)]
+                keys.append(hashes[heads].view(np.int64))
+                owners.append(np.full(len(heads), doc, np.int64))
+            if len(keys) > 20_000:
+                yield pd.DataFrame({"key": np.concatenate(keys), "id": np.concatenate(owners)})
+                keys, owners = [], []
+        if keys:
+            yield pd.DataFrame({"key": np.concatenate(keys), "id": np.concatenate(owners)})
 
 
 def repeated_ranges(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
@@ -95,6 +91,8 @@ def repeated_ranges(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]
     """
     if min(len(own), len(other)) < WINDOW:
         return []
+    if np.array_equal(own, other):
+        return [(0, len(own) + SHINGLE_WORDS - 1)]
     shared = np.concatenate([[0], np.cumsum(np.isin(own, other))])
     starts = np.flatnonzero(9 * (shared[WINDOW:] - shared[:-WINDOW]) >= 8 * WINDOW)
     if not len(starts):
@@ -131,11 +129,12 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
     """
     folder = new_run_folder(spark, "passages")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna()
-    windows = texts.mapInPandas(_windows, "key long, id long, place int")
+    windows = texts.mapInPandas(_windows, "key long, id long")
     leaders = (windows.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
                .where("last > leader").select("key", "leader"))
-    pairs = materialize(spark, windows.join(leaders, "key").where("id <> leader").select("leader", "id").distinct(),
-                        os.path.join(folder, "pairs"))
+    shared = (windows.join(leaders, "key").where("id <> leader").groupBy("leader", "id")
+              .agg(F.count("*").alias("n")).where(F.col("n") >= MIN_SHARED_WINDOWS))
+    pairs = materialize(spark, shared.select("leader", "id"), os.path.join(folder, "pairs"))
     involved = pairs.select("id").union(pairs.select("leader")).distinct()
     held = materialize(spark, texts.join(involved, "id").dropDuplicates(["id"]), os.path.join(folder, "texts"))
     found = (pairs.join(held, "id")
