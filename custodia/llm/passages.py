@@ -129,7 +129,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
     """
     folder = new_run_folder(spark, "passages")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna()
-    windows = texts.mapInPandas(_windows, "key long, id long")
+    windows = materialize(spark, texts.mapInPandas(_windows, "key long, id long"), os.path.join(folder, "windows"))
     leaders = (windows.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
                .where("last > leader").select("key", "leader"))
     shared = (windows.join(leaders, "key").where("id <> leader").groupBy("leader", "id")

@@ -106,11 +106,19 @@ class CharacterNetwork:
             np.add.at(self.kernel[k], (chars, np.arange(FILTERS)[None, :]), -rate * back)
 
 
+def alone(x: np.ndarray) -> np.ndarray:
+    """Windows without what surrounds the candidate."""
+    x = x.copy()
+    x[:, :BEFORE] = 0
+    x[:, BEFORE + INSIDE:] = 0
+    return x
+
+
 def train(x: np.ndarray, y: np.ndarray, seed: int = 7) -> CharacterNetwork | None:
     """Train on three quarters of the windows, calibrate and set the threshold on the rest.
 
     The threshold is the highest that still finds MIN_RECALL of the held-out
-    secrets, but at least one half.  Returns None without both kinds of
+    secrets, with and without surroundings, but at least one half.  Returns None without both kinds of
     examples, or with too few to hold some out.
     """
     if min(y.sum(), (1 - y).sum()) < 4:
@@ -128,15 +136,15 @@ def train(x: np.ndarray, y: np.ndarray, seed: int = 7) -> CharacterNetwork | Non
         i = r.choice(own, BATCH)
         seen = x[i].copy()
         bare = r.random(BATCH) < 0.5
-        seen[bare, :BEFORE] = 0
-        seen[bare, BEFORE + INSIDE:] = 0
+        seen[bare] = alone(seen[bare])
         net.learn(seen, y[i], weight[i], 0.5 * (1 - step / steps) + 0.02)
-    score, truth = net.score(x[held]), y[held]
+    x, truth = np.concatenate([x[held], alone(x[held])]), np.tile(y[held], 2)
+    score = net.score(x)
     for _ in range(200):
         error = 1 / (1 + np.exp(-np.clip(net.scale * score + net.shift, -30, 30))) - truth
         net.scale -= 0.1 * (error * score).mean()
         net.shift -= 0.1 * error.mean()
-    net.threshold = max(0.5, float(np.quantile(net.probability(x[held])[truth == 1], 1 - MIN_RECALL)))
+    net.threshold = max(0.5, float(np.quantile(net.probability(x)[truth == 1], 1 - MIN_RECALL)))
     return net
 
 

@@ -10,7 +10,6 @@ chosen by a hash of their id; every document is scored over its whole text.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 MAX_TRAINING_ROWS = 10_000
 MIN_DOCUMENTS = 5
@@ -28,9 +28,9 @@ TOXIC_FROM = 0.3
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def distinct_words(text: str | None) -> set[str]:
-    """The distinct lower-case words of a text, without digits and marks."""
-    return set(_WORD.findall((text or "").lower()))
+def distinct_words(text: str | None) -> set[int]:
+    """The distinct lower-case words of a text, without digits and marks, as 64-bit hashes."""
+    return {xxh3_64_intdigest(w.encode("utf-8", "replace")) for w in set(_WORD.findall((text or "").lower()))}
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -41,7 +41,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 class OrdinalModel:
     """Word weights shared by all grades, and one ascending threshold between each two grades."""
 
-    weights: dict[str, float]
+    weights: dict[int, float]
     thresholds: np.ndarray
 
     def above(self, text: str | None) -> np.ndarray:
@@ -50,21 +50,21 @@ class OrdinalModel:
         return _sigmoid(score - self.thresholds)
 
 
-def fit_ordinal(rows: list[set[str]], grades: np.ndarray) -> OrdinalModel:
+def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray) -> OrdinalModel:
     """Fit grades 0, 1, ... by proximal gradient steps on the penalised likelihood.
 
-    Weights of words that don't help end at exactly 0 and are left out.  With
-    fewer than two grades in the rows, every text is predicted the lowest one.
+    Each row holds the distinct word hashes of one text.  Weights of words that
+    don't help end at exactly 0 and are left out.  With fewer than two grades in
+    the rows, every text is predicted the lowest one.
     """
     top = int(grades.max()) if len(grades) else 0
     if top == 0 or len(set(grades.tolist())) < 2:
         return OrdinalModel({}, np.full(max(top, 1), 10.0))
-    counts = Counter(w for words in rows for w in words)
-    words = sorted(w for w, n in counts.items() if n >= MIN_DOCUMENTS)
-    number = {w: i for i, w in enumerate(words)}
-    per_row = [[number[w] for w in row if w in number] for row in rows]
-    column = np.array([i for r in per_row for i in r], dtype=np.int64)
-    row = np.repeat(np.arange(len(rows)), [len(r) for r in per_row])
+    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    words, column, times = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
+    often = times >= MIN_DOCUMENTS
+    row, column = row[often[column]], (np.cumsum(often) - 1)[column[often[column]]]
+    words = words[often]
     share = np.array([(grades > k).mean() for k in range(top)]).clip(1e-3, 1 - 1e-3)
     thresholds = np.maximum.accumulate(np.log((1 - share) / share) + 1e-3 * np.arange(top))
     weights, seen_w, seen_t = np.zeros(len(words)), np.full(len(words), 1e-8), np.full(top, 1e-8)
@@ -85,23 +85,26 @@ def fit_ordinal(rows: list[set[str]], grades: np.ndarray) -> OrdinalModel:
         weights += rate * grad_w
         weights = np.sign(weights) * np.maximum(np.abs(weights) - rate * SHRINKAGE, 0)
         thresholds = np.maximum.accumulate(thresholds + LEARNING_RATE * grad_t / np.sqrt(seen_t))
-    return OrdinalModel({w: float(x) for w, x in zip(words, weights, strict=True) if x}, thresholds)
+    return OrdinalModel({int(w): float(x) for w, x in zip(words, weights, strict=True) if x}, thresholds)
 
 
-def severity_grades(rows: list[set[str]], toxic: np.ndarray) -> np.ndarray:
+def severity_grades(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """Grades from yes-or-no labels: 0 for clean, 1 for mildly and 2 for severely toxic.
 
     Words that are ten times as frequent in toxic texts count as abuse.  The
     half of the toxic texts with more distinct words of abuse is severe.
     """
-    bad, good = Counter(), Counter()
-    for words, label in zip(rows, toxic, strict=True):
-        (bad if label else good).update(words)
-    n_bad, n_good = max(int(toxic.sum()), 1), max(int((1 - toxic).sum()), 1)
-    abuse = {w for w, n in bad.items() if n >= MIN_DOCUMENTS and n / n_bad > 10 * (good[w] + 0.5) / n_good}
-    found = np.array([len(words & abuse) for words in rows])
-    usual = np.median(found[(toxic == 1) & (found > 0)]) if ((toxic == 1) & (found > 0)).any() else np.inf
-    return toxic + ((toxic == 1) & (found > usual)).astype(np.int64)
+    if not len(rows):
+        return toxic
+    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    words, column = np.unique(np.concatenate(rows), return_inverse=True)
+    bad = np.bincount(column, toxic[row], len(words))
+    good = np.bincount(column, 1 - toxic[row], len(words))
+    n_bad, n_good = max(toxic.sum(), 1), max((1 - toxic).sum(), 1)
+    abuse = (bad >= MIN_DOCUMENTS) & (bad / n_bad > 10 * (good + 0.5) / n_good)
+    found = np.bincount(row, abuse[column], len(rows))
+    abusive = found[(toxic == 1) & (found > 0)]
+    return toxic + ((toxic == 1) & (found > (np.median(abusive) if len(abusive) else np.inf))).astype(np.int64)
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -111,16 +114,16 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
               .dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(MAX_TRAINING_ROWS))
     sample = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
               .join(F.broadcast(chosen), "id")
-              .mapInPandas(_sample_words, "id long, label long, words array<string>").toPandas()
+              .mapInPandas(_sample_words, "id long, label long, words binary").toPandas()
               .drop_duplicates("id").sort_values("id"))
-    rows = [set(w) for w in sample["words"]]
+    rows = [np.frombuffer(w, np.uint64) for w in sample["words"]]
     toxic = (sample["label"].to_numpy() > 0).astype(np.int64)
     return fit_ordinal(rows, severity_grades(rows, toxic))
 
 
 def _sample_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        words = [sorted(distinct_words(t)) for t in batch["text"]]
+        words = [np.array(sorted(distinct_words(t)), np.uint64).tobytes() for t in batch["text"]]
         yield pd.DataFrame({"id": batch["id"], "label": batch["label"], "words": words})
 
 
