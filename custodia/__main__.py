@@ -32,8 +32,10 @@ def main(argv: list[str] | None = None) -> None:
     a = p.parse_args(argv)
     spark = SparkSession.builder.appName(f"custodia-{a.job}").getOrCreate()
     fn = getattr(jobs, a.job)
-    kwargs = {"who": a.who} if a.who is not None and "who" in inspect.signature(fn).parameters \
-        else {}
+    governed = "who" in inspect.signature(fn).parameters
+    if governed and a.who is None:
+        p.error(f"{a.job} needs --who")
+    kwargs = {"who": a.who} if governed else {}
     df = fn(spark, a.root, **kwargs)
     if a.out:
         df.write.mode("errorifexists").parquet(a.out)

@@ -1,6 +1,10 @@
 """Errors raised by governed reads before any table is scanned."""
 
 
+class MissingKey(RuntimeError):
+    """A job needs the table key, and none is configured."""
+
+
 class AccessDenied(PermissionError):
     """A principal may not run an operation.
 

@@ -108,14 +108,14 @@ def dashboard_counts(users: DataFrame, role_requests: DataFrame, grades: DataFra
         F.coalesce(F.sum("g"), z).alias("grades"))
 
 
-def approx_distinct_attendees(attendance: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct students per course (HyperLogLog++, relative standard deviation ``rsd``).
+def approx_distinct_attendees(attendance: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Estimated distinct students per course, from a HyperLogLog sketch of 2 ** ``sketch_bits`` cells.
 
-    At rsd 0.01 a 5% error is five standard deviations; small courses fall in
-    the sketch's linear-counting range, where the estimate is nearly exact.
+    With 14 bits the standard error is below 1%, and the sketch keeps small
+    sets exactly.
     """
     return attendance.groupBy("course_id").agg(
-        F.approx_count_distinct("student_id", rsd=rsd).cast("double").alias("approx_students"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("student_id", F.lit(sketch_bits))).cast("double").alias("approx_students"))
 
 
 def approx_grade_quantiles(grades: DataFrame, key: bytes | str, accuracy: int = 10_000,

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custodia.errors import AccessDenied
 from custodia.functions import crypto
+from custodia.operators import reads
 from custodia.operators.policy import require
-
-DISPLAY_TIME = "yyyy-MM-dd HH:mm:ss"
-
+from custodia.sources.tables import Tables
 
 def _shown_time(c: str):
-    return F.coalesce(F.date_format(F.col(c), DISPLAY_TIME), F.lit("-"))
+    """The stored wall-clock time to the second, whatever the session's time zone."""
+    return F.coalesce(F.substring(F.col(c).cast("timestamp_ntz").cast("string"), 1, 19), F.lit("-"))
 
 
 def grade_cells(grades: DataFrame, key: bytes | str) -> DataFrame:
@@ -49,13 +50,49 @@ def search_rows(grades: DataFrame, users: DataFrame, grants: DataFrame, who: int
     return cells.drop("__id_text")
 
 
+def _matching(listing: str, rows: DataFrame, cells: list, q: str) -> DataFrame:
+    """Rows of one listing of which a shown cell contains ``q``, ignoring case."""
+    shown = rows.select(F.lit(listing).alias("listing"), F.col(rows.columns[0]).cast("long").alias("row_id"),
+                        F.array(*[c.cast("string") for c in cells]).alias("cells"))
+    return shown.where(F.exists("cells", lambda c: F.contains(F.lower(c), F.lower(F.lit(q)))))
+
+
+def search_listings(t: Tables, who: int, attendance: str = "", users: str = "", courses: str = "") -> DataFrame:
+    """Rows of the attendance, user and course listings that contain the text given for each.
+
+    Only rows that ``who`` may read are searched; a listing that refuses
+    ``who`` adds none.  An empty text keeps all rows of its listing.
+    """
+    u, g = t.user_accounts, t.proc_grants
+    dash = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("-"))
+    listings = (
+        ("attendance", attendance, lambda: reads.attendance_staff(t.attendance, t.student, u, g, who), [
+            F.col("attendance_id"), F.col("student_id"), F.col("course_id"),
+            F.when(F.col("status"), "Present").otherwise("Absent"), _shown_time("date_recorded"),
+            dash("recorded_by_user_id")]),
+        ("users", users, lambda: reads.list_users(u, g, who), [
+            F.col("user_id"), F.coalesce("role", F.lit("")), F.coalesce(F.col("clearance_level").cast("string"), F.lit("")),
+            dash("student_id"), dash("instructor_id")]),
+        ("courses", courses, lambda: reads.public_courses(t.course, u, g, who), [
+            F.col("course_id"), F.col("course_name"), F.coalesce("public_info", F.lit(""))]),
+    )
+    out = t.spark.createDataFrame([], "listing string, row_id long, cells array<string>")
+    for name, q, read, cells in listings:
+        try:
+            rows = read()
+        except AccessDenied:
+            continue
+        out = out.unionByName(_matching(name, rows, cells, q))
+    return out
+
+
 def label_rows(attendance: DataFrame) -> DataFrame:
     """Attendance with display labels for status, day and recorder."""
     present = F.col("status") == F.lit(True)
     return attendance.select(
         "attendance_id",
         F.when(present, F.lit("Present")).otherwise(F.lit("Absent")).alias("status_label"),
-        F.date_format(F.col("date_recorded"), "yyyy-MM-dd").alias("day"),
+        F.col("date_recorded").cast("timestamp_ntz").cast("date").cast("string").alias("day"),
         F.coalesce(F.col("recorded_by_user_id").cast("string"), F.lit("-")).alias("recorder"),
         F.when(present, F.lit("Yes")).otherwise(F.lit("No")).alias("yes_no"),
     )

@@ -31,6 +31,10 @@ GRADE_COLUMNS = ["grade_id", "student_id", "course_id", "grade", "is_published",
 CONTEXT_COLUMNS = ["user_id", "role", "clearance_level", "student_id", "instructor_id"]
 
 
+# No id is larger, so a longer number given as a filter matches no row.
+MAX_ID = 2 ** 63 - 1
+
+
 def digits_filter(value: str | None) -> int | None:
     """A filter given as text counts only when it is all ASCII digits."""
     if value is None or not value or not (value.isascii() and value.isdigit()):
@@ -174,6 +178,8 @@ def published_transcripts(grades: DataFrame, users: DataFrame, course: DataFrame
 def _filtered_attendance(attendance: DataFrame, student_id: int | None,
                          course_id: int | None) -> DataFrame:
     a = attendance
+    if max(student_id or 0, course_id or 0) > MAX_ID:
+        return a.where(F.lit(False))
     if student_id is not None:
         a = a.where(F.col("student_id") == F.lit(student_id))
     if course_id is not None:
@@ -264,6 +270,25 @@ def profile_visibility(users: DataFrame, ta_course: DataFrame, enrollment: DataF
 
 # ---------------------------------------------------------------- student profiles
 
+def readable_profiles(student: DataFrame, users: DataFrame, grants: DataFrame, ta_course: DataFrame,
+                      enrollment: DataFrame, who: int) -> DataFrame:
+    """Every student profile that ``who`` may open, without phones and encrypted columns.
+
+    A Student sees the linked student only, a TA the students enrolled in an
+    assigned course; nobody sees students above their own clearance.
+    """
+    p = require(users, grants, who, "view_student_profile", roles=["Admin", "Instructor", "TA", "Student"])
+    if p.role == "Student" and p.student_id is None:
+        raise AccessDenied("NOT_LINKED", f"account {who} has no student link")
+    st = student.select("student_id", "full_name", "email", "dob", "department", "clearance_level")
+    if p.role == "Student":
+        st = st.where(F.col("student_id") == F.lit(p.student_id))
+    elif p.role == "TA":
+        taught = enrollment.join(ta_courses(ta_course, p.user_id), "course_id", "left_semi").select("student_id")
+        st = st.join(taught, "student_id", "left_semi")
+    return st.join(cleared_students(student, p.clearance_level), "student_id", "left_semi")
+
+
 def student_profiles(log: DataFrame, users: DataFrame, grants: DataFrame, student: DataFrame,
                      ta_course: DataFrame, enrollment: DataFrame) -> DataFrame:
     """Answer logged student profile lookups with a profile or the reason for refusal.

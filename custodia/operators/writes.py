@@ -297,7 +297,7 @@ def decide_role_requests(log: DataFrame, users: DataFrame, grants: DataFrame,
     c = c.join(req, "request_id", "left")
     is_approve = F.col("operation") == "approve_role_request"
     pending = _known("req_known") & (F.col("status_before") == "Pending")
-    valid_role = F.col("requested_role").isin(ROLES)
+    valid_role = F.coalesce(F.col("requested_role").isin(ROLES), F.lit(False))
     deciding = (F.col("allowed") & F.col("request_id").isNotNull() & pending
                 & (~is_approve | valid_role))
     c = c.withColumn("__deciding", F.coalesce(deciding, F.lit(False)))

@@ -7,13 +7,13 @@ the session's shared checkpoint folder (:mod:`custodia.runtime`), and return
 the outcome rows read back from what they wrote, so a caller's action never
 recomputes the batch.
 
-Reads run as a principal.  Scheduled reports use a representative account
-of the role the report is for (the lowest user id holding it); callers pass
-``who`` to run as anyone else.
+Governed reads run as the account ``who``, which has no default: a caller
+without a signed-in account is refused.  :mod:`custodia.plans.reports` holds
+scheduled reports that name their account themselves.
 
-The table key comes from the Spark conf ``custodia.table.key`` (64 hex
-digits).  Without it the jobs use the key of the records export they were
-built for, a published test key.
+The table key, 64 hex digits, comes from the Spark conf ``custodia.table.key``
+or the environment variable ``CUSTODIA_TABLE_KEY``.  Without one, jobs that
+need it fail.
 """
 
 from __future__ import annotations
@@ -24,20 +24,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custodia.errors import MissingKey
 from custodia.functions import crypto
 from custodia.operators import accounts, aggregates, display, integrity, reads, writes
 from custodia.operators.ids import assign_dense_ids, max_id
 from custodia.operators.joins import bounded_broadcast
 from custodia.operators import policy
-from custodia.operators.policy import first_account
 from custodia.runtime import materialize, new_run_folder
 from custodia.schemas import RECORD_TABLES
 from custodia.sources import portal_log
 from custodia.sources.tables import Tables, append_rows, ntz_literal, with_defaults
 
-# Key of the records export these jobs read (AES-256, hex); a test key.
-EXPORT_KEY_HEX = "3b9f0c52e1d74a86b20f5c19e8a7d3046f21c8b95a7e30d4c16b8f2e09a5d7c3"
-
 # A second key, for the key-rotation job's scheduled run.
 ROTATION_KEY_HEX = "c0ffee00" * 8
 
@@ -49,8 +46,12 @@ AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
 
 
 def table_key(spark: SparkSession) -> bytes:
+    """The configured table key; raises MissingKey when there is none."""
     crypto.hide_keys_in_plans(spark)
-    return crypto.key_bytes(spark.conf.get("custodia.table.key", None) or EXPORT_KEY_HEX)
+    key = spark.conf.get("custodia.table.key", None) or os.environ.get("CUSTODIA_TABLE_KEY")
+    if not key:
+        raise MissingKey("set custodia.table.key or CUSTODIA_TABLE_KEY to the table key")
+    return crypto.key_bytes(key)
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -97,64 +98,72 @@ def approx_grade_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- governed reads
 
-def _who(t: Tables, role: str, who: int | None, linked: str | None = None) -> int | None:
-    return who if who is not None else first_account(t.user_accounts, role, linked)
-
-
-def list_users(spark: SparkSession, root: str, who: int | None = None) -> DataFrame:
+def list_users(spark: SparkSession, root: str, who: int) -> DataFrame:
     t = _t(spark, root)
-    return reads.list_users(t.user_accounts, t.proc_grants, _who(t, "Admin", who))
+    return reads.list_users(t.user_accounts, t.proc_grants, who)
 
 
-def pending_requests(spark: SparkSession, root: str, who: int | None = None) -> DataFrame:
+def pending_requests(spark: SparkSession, root: str, who: int) -> DataFrame:
     t = _t(spark, root)
     return reads.pending_requests(t.role_requests, t.user_accounts, t.proc_grants,
-                                  _who(t, "Admin", who))
+                                  who)
 
 
-def grades_staff(spark: SparkSession, root: str, who: int | None = None) -> DataFrame:
+def grades_staff(spark: SparkSession, root: str, who: int) -> DataFrame:
     t = _t(spark, root)
     return reads.grades_staff(t.grades, t.user_accounts, t.proc_grants,
-                              _who(t, "Instructor", who), table_key(spark))
+                              who, table_key(spark))
 
 
-def grades_student(spark: SparkSession, root: str, who: int | None = None) -> DataFrame:
+def grades_student(spark: SparkSession, root: str, who: int) -> DataFrame:
     t = _t(spark, root)
     return reads.grades_student(t.grades, t.user_accounts, t.proc_grants,
-                                _who(t, "Student", who, "student_id"), table_key(spark))
+                                who, table_key(spark))
 
 
-def attendance_staff(spark: SparkSession, root: str, who: int | None = None,
+def attendance_staff(spark: SparkSession, root: str, who: int,
                      student_id: str | None = None, course_id: str | None = None) -> DataFrame:
     t = _t(spark, root)
     return reads.attendance_staff(t.attendance, t.student, t.user_accounts, t.proc_grants,
-                                  _who(t, "Instructor", who), student_id, course_id)
+                                  who, student_id, course_id)
 
 
-def attendance_ta(spark: SparkSession, root: str, who: int | None = None,
+def attendance_ta(spark: SparkSession, root: str, who: int,
                   student_id: str | None = None, course_id: str | None = None) -> DataFrame:
     t = _t(spark, root)
     return reads.attendance_ta(t.attendance, t.student, t.ta_course, t.user_accounts,
-                               t.proc_grants, _who(t, "TA", who), student_id, course_id)
+                               t.proc_grants, who, student_id, course_id)
 
 
-def attendance_student(spark: SparkSession, root: str, who: int | None = None,
+def attendance_student(spark: SparkSession, root: str, who: int,
                        course_id: str | None = None) -> DataFrame:
     t = _t(spark, root)
     return reads.attendance_student(t.attendance, t.student, t.user_accounts, t.proc_grants,
-                                    _who(t, "Student", who, "student_id"), course_id)
+                                    who, course_id)
 
 
-def public_courses(spark: SparkSession, root: str, who: int | None = None) -> DataFrame:
+def public_courses(spark: SparkSession, root: str, who: int) -> DataFrame:
     t = _t(spark, root)
     return reads.public_courses(t.course, t.user_accounts, t.proc_grants,
-                                _who(t, "Guest", who))
+                                who)
+
+
+def readable_profiles(spark: SparkSession, root: str, who: int) -> DataFrame:
+    """Every student profile that ``who`` may open."""
+    t = _t(spark, root)
+    return reads.readable_profiles(t.student, t.user_accounts, t.proc_grants, t.ta_course, t.enrollment, who)
+
+
+def search_listings(spark: SparkSession, root: str, who: int, attendance: str = "", users: str = "",
+                    courses: str = "") -> DataFrame:
+    """Search the attendance, user and course listings that ``who`` may read."""
+    t = _t(spark, root)
+    return display.search_listings(t, who, attendance, users, courses)
 
 
-def search_rows(spark: SparkSession, root: str, q: str = "2026-03", who: int | None = None
-                ) -> DataFrame:
+def search_rows(spark: SparkSession, root: str, who: int, q: str = "") -> DataFrame:
     t = _t(spark, root)
-    return display.search_rows(t.grades, t.user_accounts, t.proc_grants, _who(t, "Admin", who),
+    return display.search_rows(t.grades, t.user_accounts, t.proc_grants, who,
                                q, table_key(spark))
 
 
@@ -540,11 +549,11 @@ def replay_request_log(spark: SparkSession, root: str) -> DataFrame:
     return replay.replay_request_log(spark, root, table_key(spark))
 
 
-def governed_extract(spark: SparkSession, root: str, who: int | None = None) -> DataFrame:
-    """The extract of the first TA account, unless ``who`` names another principal."""
+def governed_extract(spark: SparkSession, root: str, who: int) -> DataFrame:
+    """Every table that ``who`` may see, written to a new folder."""
     from custodia.plans import replay
     t = _t(spark, root)
-    return replay.governed_extract(spark, root, _who(t, "TA", who), table_key(spark))
+    return replay.governed_extract(spark, root, who, table_key(spark))
 
 
 # ---------------------------------------------------------------- review audits

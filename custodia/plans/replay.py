@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from custodia.errors import AccessDenied
 from custodia.operators import reads, writes
 from custodia.operators.ids import max_id
-from custodia.operators.policy import lookup_principal
+from custodia.operators.policy import lookup_principal, require
 from custodia.runtime import materialize, new_run_folder
 from custodia.schemas import WRITE_OPERATIONS
 from custodia.sources.tables import Tables, conform
@@ -176,6 +176,11 @@ def replay_request_log(spark: SparkSession, root: str, key: bytes, epochs: int =
         "seq", "operation", "epoch", "reject_reason")
 
 
+def _own_profile(t: Tables, who: int) -> DataFrame:
+    require(t.user_accounts, t.proc_grants, who, "view_my_profile")
+    return reads.unified_profiles(t.user_accounts, t.student).where(F.col("user_id") == F.lit(who))
+
+
 def governed_extract(spark: SparkSession, root: str, who: int, key: bytes,
                      out: str | None = None) -> DataFrame:
     """Write every table ``who`` may see, filtered and decrypted as the reads allow.
@@ -200,9 +205,8 @@ def governed_extract(spark: SparkSession, root: str, who: int, key: bytes,
             reads.attendance_staff(t.attendance, t.student, u, g, who)),
         "users": lambda: reads.list_users(u, g, who),
         "pending_requests": lambda: reads.pending_requests(t.role_requests, u, g, who),
-        "student_profiles": lambda: _visible_profiles(t, p),
-        "my_profile": lambda: reads.unified_profiles(u, t.student)
-        .where(F.col("user_id") == F.lit(who)),
+        "student_profiles": lambda: reads.readable_profiles(t.student, u, g, t.ta_course, t.enrollment, who),
+        "my_profile": lambda: _own_profile(t, who),
     }
     written = []
     for name, build in candidates.items():
@@ -210,27 +214,8 @@ def governed_extract(spark: SparkSession, root: str, who: int, key: bytes,
             df = build()
         except AccessDenied:
             continue
-        if df is None:
-            continue
         path = os.path.join(out, name)
         df.write.parquet(path)
         written.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(written, "table_name string, row_count long")
 
-
-def _visible_profiles(t: Tables, p) -> DataFrame | None:
-    """Student profiles the principal may open, without phone or id copy."""
-    if p is None or p.role not in ("Admin", "Instructor", "TA", "Student"):
-        return None
-    cols = ["student_id", "full_name", "email", "dob", "department", "clearance_level"]
-    st = t.student.where(F.col("clearance_level").isNotNull()
-                         & (F.col("clearance_level") <= F.lit(p.clearance_level)))
-    if p.role == "Student":
-        if p.student_id is None:
-            return None
-        return st.where(F.col("student_id") == F.lit(p.student_id)).select(*cols)
-    if p.role == "TA":
-        vis = reads.profile_visibility(t.user_accounts, t.ta_course, t.enrollment, t.student)
-        mine = vis.where(F.col("ta_user_id") == F.lit(p.user_id)).select("student_id")
-        return st.join(mine, "student_id", "left_semi").select(*cols)
-    return st.select(*cols)

@@ -1,8 +1,9 @@
 """Where jobs put their outputs, and how they cut long lineages.
 
 Job outputs and lineage cuts go under the shared folder that the cluster names
-in ``spark.checkpoint.dir``.  Only when a session has none (a local test
-session) does this module create one of its own.  Every run writes to a new,
+in ``spark.checkpoint.dir``.  Only when a session without one runs in
+a single process (a local test session) does this module create one of its own;
+on a cluster it raises an error.  Every run writes to a new,
 uniquely named folder, so reruns never overwrite or delete earlier outputs.
 """
 
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, created and set only when unset."""
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not d and not spark.sparkContext.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if not d:
         d = tempfile.mkdtemp(prefix="custodia-")
         spark.sparkContext.setCheckpointDir(d)

@@ -1,14 +1,12 @@
 """The portal request log as a stream: ingestion and continuously applied writes.
 
 The log lands as Parquet files in arrival order.  A stream over that folder
-drops repeated deliveries across micro-batches with a watermark on the arrival
-time (``received_at``): copies of a call are identical, so a copy either meets
-the first one's state or is older than the watermark and is dropped; it is
-never passed on twice.  The watermark delay bounds the state to the calls of
-the last ``delay`` of arrivals.
+keeps no state: each micro-batch drops the calls that earlier batches have
+written, looking only at calls in its own range of ``seq``.  A call is thus
+taken once, however late it or a copy of it lands.
 
-Rows with a NULL ``seq`` are heartbeats: they advance event time, so windows
-can close at the end of a log, and are never passed on.
+Rows with a NULL ``seq`` are heartbeats for windowed streams and are never
+passed on.
 
 Writers reuse the batch checks of :mod:`custodia.operators.writes` on each
 micro-batch, against the record tables as they were when the stream started
@@ -22,15 +20,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.functions.timefn import past_watermark, utc_instant
 from custodia.operators import writes
 from custodia.operators.ids import assign_dense_ids, max_id
 from custodia.schemas import SCHEMAS
 from custodia.sources import portal_log
 from custodia.streaming.sinks import committed, read_output, write_batch
 
-DEDUP_DELAY = "48 hours"
-
 
 def log_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None
                ) -> DataFrame:
@@ -41,13 +36,21 @@ def log_stream(spark: SparkSession, landing: str, files_per_batch: int | None =
     return r.parquet(landing)
 
 
-def distinct_calls(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """One row per seq across micro-batches; heartbeats dropped after the watermark."""
-    return (stream.withColumn("__arrival", utc_instant(F.col("received_at")))
-            .withWatermark("__arrival", delay)
-            .where(past_watermark(F.col("seq").isNotNull(), "__arrival"))
-            .dropDuplicatesWithinWatermark(["seq"])
-            .drop("__arrival"))
+def calls_in(stream: DataFrame) -> DataFrame:
+    """The calls of a log stream, without heartbeats."""
+    return stream.where(F.col("seq").isNotNull())
+
+
+def new_calls(batch: DataFrame, root: str, output: str, batch_id: int) -> DataFrame:
+    """One row per call of a micro-batch that no earlier batch has written to ``output``."""
+    spark, calls = batch.sparkSession, batch.dropDuplicates(["seq"])
+    written = read_output(spark, root, output, before=batch_id)
+    if written is None:
+        return calls
+    span = batch.agg(F.min("seq").alias("low"), F.max("seq").alias("high")).first()
+    if span.low is None:
+        return calls
+    return calls.join(written.where(F.col("seq").between(span.low, span.high)).select("seq"), "seq", "left_anti")
 
 
 # ---------------------------------------------------------------- ingestion
@@ -60,7 +63,7 @@ def ingest_batch(root: str):
         spark = df.sparkSession
         if committed(spark, root, outputs, batch_id):
             return
-        checked = portal_log.validated_calls(df)
+        checked = portal_log.validated_calls(new_calls(df, root, "calls", batch_id))
         checked.persist()
         # Only operations present in this batch get a command folder; the list
         # is bounded by the number of known operations.
@@ -81,7 +84,7 @@ def ingest_batch(root: str):
 def start_ingest(spark: SparkSession, landing: str, root: str, checkpoint: str,
                  files_per_batch: int | None = None, available_now: bool = True):
     """Start (or resume from ``checkpoint``) the ingestion stream into ``root``."""
-    q = (distinct_calls(log_stream(spark, landing, files_per_batch))
+    q = (calls_in(log_stream(spark, landing, files_per_batch))
          .writeStream.foreachBatch(ingest_batch(root))
          .option("checkpointLocation", checkpoint))
     q = q.trigger(availableNow=True) if available_now else q
@@ -95,16 +98,14 @@ def ingested_calls(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- applied writes
 
-def _high_water(spark: SparkSession, root: str, start_max: int) -> int:
+def _high_water(spark: SparkSession, root: str, start_max: int, batch_id: int) -> int:
     """Largest id handed out so far: the start maximum or any committed batch's last id.
 
     Each batch records its high-water mark as one row under ``high_water``,
     so this reads one tiny file per earlier batch, not their outcomes.
     """
-    path = os.path.join(root, "high_water")
-    try:
-        marks = spark.read.parquet(path)
-    except Exception:
+    marks = read_output(spark, root, "high_water", before=batch_id)
+    if marks is None:
         return start_max
     v = marks.agg(F.max("last_id").alias("m")).collect()[0].m
     return max(start_max, int(v)) if v is not None else start_max
@@ -124,8 +125,8 @@ def applier_batch(root: str, check, id_col: str, outcome_cols, new_rows, table_n
         spark = df.sparkSession
         if committed(spark, root, outputs, batch_id):
             return
-        checked = check(df).persist()
-        base = _high_water(spark, root, start_max)
+        checked = check(new_calls(df, root, "outcomes", batch_id)).persist()
+        base = _high_water(spark, root, start_max, batch_id)
         ok = F.col("reject_reason").isNull()
         numbered = (assign_dense_ids(checked.where(ok), "seq", id_col, base)
                     .unionByName(checked.where(~ok).withColumn(id_col, F.lit(None).cast("bigint"))))
@@ -145,7 +146,7 @@ def applier_batch(root: str, check, id_col: str, outcome_cols, new_rows, table_n
 
 def start_applier(spark: SparkSession, landing: str, root: str, checkpoint: str, operation: str,
                   batch_fn, files_per_batch: int | None = None):
-    calls = distinct_calls(log_stream(spark, landing, files_per_batch))
+    calls = calls_in(log_stream(spark, landing, files_per_batch))
     calls = calls.where(F.col("operation") == operation)
     return (calls.writeStream.foreachBatch(batch_fn)
             .option("checkpointLocation", checkpoint)

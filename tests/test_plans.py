@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from custodia.plans import jobs
+from custodia.plans import jobs, reports
 
 NO_PYTHON_OR_CARTESIAN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                           "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas"]
@@ -34,13 +34,13 @@ def root(data_dir):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_plan_is_jvm_side_without_cartesian_products(spark, root, name):
-    text = plan_text(getattr(jobs, name)(spark, root))
+    text = plan_text((getattr(reports, name, None) or getattr(jobs, name))(spark, root))
     for bad in NO_PYTHON_OR_CARTESIAN:
         assert bad not in text, f"{name} plan contains {bad}"
 
 
 def test_reader_filters_reach_the_scan(spark, root):
-    text = plan_text(jobs.attendance_ta(spark, root))
+    text = plan_text(reports.attendance_ta(spark, root))
     assert "EqualTo(ta_user_id," in text
     assert "LessThanOrEqual(clearance_level," in text
 
@@ -52,5 +52,5 @@ def test_aggregate_reads_only_needed_columns(spark, root):
 
 
 def test_key_is_not_printed_in_plans(spark, root):
-    text = plan_text(jobs.grades_staff(spark, root))
-    assert jobs.EXPORT_KEY_HEX.lower() not in text.lower()
+    text = plan_text(reports.grades_staff(spark, root))
+    assert jobs.table_key(spark).hex() not in text.lower()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from custodia.sources import portal_log
 from custodia.streaming import portal_stream
-from custodia.streaming.sinks import committed
+from custodia.streaming.sinks import committed, read_output
 from tests.fixtures import TEST_KEY, Seed
 
 
@@ -45,7 +45,7 @@ def test_ingest_survives_restarts_and_repeats(seed_spark, tmp_path):
     batch = {r.seq: r.status for r in
              portal_log.validated_calls(spark.read.parquet(landing)).collect()}
     assert got == batch
-    typed = spark.read.parquet(os.path.join(out, "commands", "insert_grade")).collect()
+    typed = read_output(spark, os.path.join(out, "commands"), "insert_grade").collect()
     assert [(r.seq, r.student_id, r.course_id, str(r.grade)) for r in typed] == [
         (1, 1, 1, "70.00")]
 
@@ -64,7 +64,7 @@ def test_replayed_batch_appends_nothing_twice(seed_spark, tmp_path):
     batch(calls, 0)  # the same micro-batch again, as after a restart
     later = seed.calls([(4, 1, "insert_grade", {"student_id": 3, "course_id": 2, "grade": 60})])
     batch(later, 1)
-    grades = spark.read.parquet(os.path.join(out, "grades"))
+    grades = read_output(spark, out, "grades")
     assert sorted(r.grade_id for r in grades.collect()) == [5, 6, 7]
     outcomes = {r.seq: (r.reject_reason, r.grade_id) for r in
                 portal_stream.applied_outcomes(spark, out).collect()}

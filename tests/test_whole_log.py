@@ -79,12 +79,12 @@ def test_governed_extract_holds_only_what_the_principal_may_read(spark, data_dir
         "TA": {"public_courses", "attendance", "student_profiles", "my_profile"},
         "Admin": {"public_courses", "grades", "attendance", "users", "pending_requests",
                   "student_profiles", "my_profile"},
-        "Guest": {"public_courses", "my_profile"},
-        "Student": {"public_courses", "grades", "attendance", "student_profiles", "my_profile"},
+        "Guest": {"public_courses"},
+        "Student": {"public_courses", "grades", "attendance", "student_profiles"},
     }
     for role, tables in expected.items():
         who = first_account(users, role, "student_id" if role == "Student" else None)
         got = {r.table_name: r.row_count
                for r in replay.governed_extract(spark, root, who, TEST_KEY).collect()}
         assert set(got) == tables, role
-        assert got["my_profile"] == 1
+        assert got.get("my_profile", 1) == 1
