@@ -179,7 +179,9 @@ def find_spans(text: str, net: CharacterNetwork | None) -> list[Span]:
     others = candidates(text, spans) if net else []
     for at in range(0, len(others), 512):
         part = others[at:at + 512]
-        p = net.probability(np.stack([window(text, *c) for c in part]))
+        x = np.stack([window(text, *c) for c in part])
+        # Surroundings of a new kind must not hide what looks like a key by itself.
+        p = np.maximum(net.probability(x), net.probability(alone(x)))
         spans += [(s, 3, e) for (s, e), x in zip(part, p, strict=True) if x >= net.threshold]
     return sorted(spans)
 
