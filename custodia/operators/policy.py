@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custodia.errors import AccessDenied
+from custodia.operators.history import bounds, left_lookup
 from custodia.operators.joins import bounded_broadcast
 
 
@@ -87,6 +88,7 @@ def with_actor(calls: DataFrame, users: DataFrame, grants: DataFrame,
     ``actor_instructor_id``, ``actor_known`` and ``allowed``.  ``allowed`` is
     true exactly when the actor has an account with a non-NULL role whose
     (role, operation) pair is granted, except that Admins may not request roles.
+    ``users`` may be a history; then each call sees the account as of its seq.
     """
     # Accounts are first cut down to the distinct actors of these calls.  That
     # side is small whenever few accounts make many calls, so adaptive
@@ -102,10 +104,11 @@ def with_actor(calls: DataFrame, users: DataFrame, grants: DataFrame,
         F.col("student_id").alias("actor_student_id"),
         F.col("instructor_id").alias("actor_instructor_id"),
         F.lit(True).alias("actor_known"),
+        *bounds(users),
     )
     g = grant_table(grants).select(
         F.col("role").alias("actor_role"), F.col("operation").alias(operation_col), "granted")
-    out = (calls.join(actors, "actor_user_id", "left")
+    out = (left_lookup(calls, actors, ["actor_user_id"])
            .join(g, ["actor_role", operation_col], "left"))
     allowed = (F.coalesce(F.col("actor_known"), F.lit(False))
                & F.col("actor_role").isNotNull()

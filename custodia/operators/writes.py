@@ -5,7 +5,8 @@ log and returns one outcome row per call with ``reject_reason``: the first
 failing check, in the order the single-call procedure applies them, or NULL
 when the call is accepted.  Checks are left joins to the current tables (never
 to rows the same batch writes), so roles, levels and links are those before
-the batch.  Accepted calls are then applied:
+the batch.  A table given as a history (:mod:`custodia.operators.history`) is
+read as of each call's seq instead.  Accepted calls are then applied:
 
 * appends get dense new ids in call order (:mod:`custodia.operators.ids`);
 * keyed updates keep, per key, the accepted call with the highest seq
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from custodia.functions import crypto
 from custodia.functions import jsonfields as J
 from custodia.functions import text as T
+from custodia.operators.history import bounds, left_lookup
 from custodia.operators.ids import assign_dense_ids, max_id
 from custodia.operators.joins import bounded_broadcast
 from custodia.operators.policy import with_actor
@@ -45,7 +47,7 @@ def _flag(df: DataFrame, cols: list[str], name: str) -> DataFrame:
     not_null = F.lit(True)
     for c in cols:
         not_null = not_null & F.col(c).isNotNull()
-    return df.select(*cols).where(not_null).dropDuplicates().withColumn(name, F.lit(True))
+    return df.select(*cols, *bounds(df)).where(not_null).dropDuplicates().withColumn(name, F.lit(True))
 
 
 def _known(name: str) -> Column:
@@ -91,9 +93,10 @@ def check_grade_entries(log: DataFrame, users: DataFrame, grants: DataFrame,
     c = (c.withColumn("student_id", J.int_field(F.col("v"), "student_id"))
          .withColumn("course_id", J.int_field(F.col("v"), "course_id"))
          .withColumn("grade", J.decimal_field(F.col("v"), "grade", 5, 2)))
-    st = student.select("student_id", F.col("clearance_level").alias("student_clearance")) \
-        .where(F.col("student_id").isNotNull()).dropDuplicates(["student_id"])
-    c = (c.join(st, "student_id", "left")
+    st = student.select("student_id", F.col("clearance_level").alias("student_clearance"),
+                        *bounds(student)) \
+        .where(F.col("student_id").isNotNull()).dropDuplicates(["student_id", *bounds(student)])
+    c = (left_lookup(c, st, ["student_id"])
          .join(_flag(course, ["course_id"], "course_known"), "course_id", "left"))
     bad = (~J.is_object(F.col("v")) | F.col("student_id").isNull()
            | F.col("course_id").isNull() | F.col("grade").isNull())
@@ -143,8 +146,8 @@ def publish_grades(log: DataFrame, users: DataFrame, grants: DataFrame,
     """
     c = with_actor(commands(log, "set_grade_published"), users, grants)
     c = (c.withColumn("grade_id", J.int_field(F.col("v"), "grade_id"))
-         .withColumn("publish", J.bool_field(F.col("v"), "publish"))
-         .join(_flag(grades, ["grade_id"], "grade_known"), "grade_id", "left"))
+         .withColumn("publish", J.bool_field(F.col("v"), "publish")))
+    c = left_lookup(c, _flag(grades, ["grade_id"], "grade_known"), ["grade_id"])
     bad = ~J.is_object(F.col("v")) | F.col("grade_id").isNull() | F.col("publish").isNull()
     reason = reason_chain(
         (~F.col("allowed"), "ROLE_DENIED"),
@@ -292,9 +295,10 @@ def decide_role_requests(log: DataFrame, users: DataFrame, grants: DataFrame,
     c = c.withColumn("request_id", J.int_field(F.col("v"), "request_id"))
     req = role_requests.select(
         "request_id", F.col("user_id").alias("req_user_id"), "requested_role",
-        F.col("status").alias("status_before"), F.lit(True).alias("req_known")
+        F.col("status").alias("status_before"), F.lit(True).alias("req_known"),
+        *bounds(role_requests)
     ).where(F.col("request_id").isNotNull()).dropDuplicates(["request_id"])
-    c = c.join(req, "request_id", "left")
+    c = left_lookup(c, req, ["request_id"])
     is_approve = F.col("operation") == "approve_role_request"
     pending = _known("req_known") & (F.col("status_before") == "Pending")
     valid_role = F.coalesce(F.col("requested_role").isin(ROLES), F.lit(False))
@@ -462,6 +466,24 @@ def apply_own_profile_edits(student: DataFrame, instructor: DataFrame, users: Da
     return tables
 
 
+def apply_profile_edits(student: DataFrame, instructor: DataFrame, users: DataFrame,
+                        edits: DataFrame, own: DataFrame) -> dict[str, DataFrame]:
+    """The same three tables after both kinds of edits of one log.
+
+    Both kinds set a student's name, email and department, so the later one
+    stands; only 'my profile' edits set the birth date.
+    """
+    fields = ["full_name", "email", "department"]
+    tables = apply_own_profile_edits(student, instructor, users, own)
+    both = edits.where("final").select("seq", F.col("student_id").alias("__key"), *fields).unionByName(
+        own.where(F.col("final") & (F.col("target_table") == "student"))
+        .select("seq", F.col("target_id").alias("__key"), *fields))
+    latest = both.groupBy("__key").agg(F.max_by(F.struct(*fields), "seq").alias("last"))
+    tables["student"] = _overwrite(tables["student"], "student_id",
+                                   latest.select("__key", "last.*"), fields)
+    return tables
+
+
 # ---------------------------------------------------------------- reclassification
 
 def check_reclassifications(log: DataFrame, student: DataFrame) -> DataFrame:

@@ -1,40 +1,44 @@
 """Jobs over a whole log of writes: rejection summaries, a replay, governed extracts.
 
-``replay_request_log`` applies every write in the log to every record table
-in call order.  Calls are grouped into epochs of consecutive seqs; within an
-epoch each operation's batch writer runs against the table states left by the
-previous epochs and by the operations already applied in this epoch (in the
-order of :data:`custodia.schemas.WRITE_OPERATIONS`).  More epochs follow the
-call order more closely; each epoch's table states are written out and read
-back, which also cuts the lineage between epochs.
+The replay gives the outcomes and tables of a call-by-call run without running
+call by call.  Role changes, level changes, new grades and new role requests
+become histories with the seqs between which each version holds, and every call
+is joined to the versions at its own seq.
 """
 
 from __future__ import annotations
 
 import os
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodia.errors import AccessDenied
 from custodia.operators import reads, writes
-from custodia.operators.ids import max_id
+from custodia.operators.history import SINCE, versions
 from custodia.operators.policy import lookup_principal, require
 from custodia.runtime import materialize, new_run_folder
 from custodia.schemas import WRITE_OPERATIONS
+from custodia.sources.portal_log import distinct_calls
 from custodia.sources.tables import Tables, conform
 
-REPLAY_EPOCHS = 3
+
+def _write_calls(spark: SparkSession, log: DataFrame, folder: str) -> DataFrame:
+    """The distinct write calls, written by operation so that each check reads only its own."""
+    (distinct_calls(log.where(F.col("seq").isNotNull() & F.col("operation").isin(WRITE_OPERATIONS)))
+     .write.partitionBy("operation").parquet(folder))
+    return spark.read.schema(log.schema).parquet(folder)
 
 
 def _outcome_rows(op: str, outcomes: DataFrame) -> DataFrame:
     return outcomes.select("seq", F.lit(op).alias("operation"), "reject_reason")
 
 
-def batch_outcomes(t: Tables) -> DataFrame:
-    """(seq, operation, reject_reason) for every write call in the log, checked against ``t``."""
-    log, u, g = t.portal_requests, t.user_accounts, t.proc_grants
+def batch_outcomes(t: Tables, log: DataFrame) -> DataFrame:
+    """(seq, operation, reject_reason) for every write call in ``log``, checked against ``t``."""
+    u, g = t.user_accounts, t.proc_grants
     parts = [
         _outcome_rows("insert_grade",
                       writes.check_grade_entries(log, u, g, t.student, t.course)),
@@ -54,126 +58,105 @@ def batch_outcomes(t: Tables) -> DataFrame:
 
 def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
     """Accepted and rejected write calls per operation and reason (ACCEPTED for accepted)."""
-    o = batch_outcomes(Tables(spark, root))
+    t = Tables(spark, root)
+    folder = new_run_folder(spark, "rejection_summary")
+    o = batch_outcomes(t, _write_calls(spark, t.portal_requests, folder))
     return (o.groupBy("operation", F.coalesce("reject_reason", F.lit("ACCEPTED")).alias("outcome"))
             .agg(F.count(F.lit(1)).alias("commands")))
 
 
-class _State:
-    """Current table states during a replay: a dict of DataFrames plus the log."""
-
-    def __init__(self, base: Tables):
-        self.spark = base.spark
-        self.tables = {n: base.get(n) for n in (
-            "student", "instructor", "course", "enrollment", "user_accounts", "ta_course",
-            "grades", "attendance", "role_requests", "proc_grants")}
-
-    def __getattr__(self, name):
-        if name in ("spark", "tables", "portal_requests"):
-            raise AttributeError(name)
-        return self.tables[name]
-
+def _settle_roles(spark: SparkSession, t: Tables, log: DataFrame,
+                  folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Role requests, their decisions, and the accounts with the roles that follow from them.
 
-def _apply_epoch(st: _State, log: DataFrame, key: bytes, folder: str) -> list[DataFrame]:
-    """Apply one epoch of calls, updating ``st.tables``; returns outcome rows per operation.
-
-    Every new table state and every checked batch is written under ``folder``
-    and read back before the next step, so no step recomputes an earlier one.
+    Who may ask or decide depends on roles that earlier decisions gave.  The
+    calls are therefore checked again with the roles found last, until these
+    stay the same.  A call depends on earlier calls only, so every pass settles
+    at least the next promotion that others depend on, and the end result is the
+    one of a call-by-call replay.  The number of passes follows the longest
+    chain of such promotions, not the number of calls.
     """
-    spark = st.spark
-    T = st.tables
-    step = iter(range(1_000))
-
-    def save(name: str, df: DataFrame) -> DataFrame:
-        df = materialize(spark, df, os.path.join(folder, f"{next(step):02d}-{name}"))
-        if name in T:
-            T[name] = df
-        return df
-
-    g = T["proc_grants"]
-    out = []
-    checked = save("reclassify", writes.check_reclassifications(log, T["student"]))
-    out.append(_outcome_rows("reclassify_student", checked))
-    latest = writes.reclassify_students(log, T["student"])
-    save("student", writes.apply_reclassifications(T["student"], latest))
-
-    checked = save("grade_entries", writes.check_grade_entries(
-        log, T["user_accounts"], g, T["student"], T["course"]))
-    numbered = save("grade_ids", writes.number_grade_entries(checked, T["grades"]))
-    out.append(_outcome_rows("insert_grade", numbered))
-    save("grades", T["grades"].unionByName(conform(writes.new_grade_rows(numbered, key),
-                                                   "grades")))
-
-    pub = save("publications", writes.publish_grades(log, T["user_accounts"], g, T["grades"]))
-    out.append(_outcome_rows("set_grade_published", pub))
-    save("grades", writes.apply_publications(T["grades"], pub))
-
-    checked = save("attendance_calls", writes.check_attendance_records(
-        log, T["user_accounts"], g, T["student"], T["course"], T["ta_course"], T["enrollment"]))
-    numbered = save("attendance_ids", writes.number_attendance_records(checked, T["attendance"]))
-    out.append(_outcome_rows("record_attendance", numbered))
-    save("attendance", T["attendance"].unionByName(
-        conform(writes.new_attendance_rows(numbered), "attendance")))
-
-    checked = save("request_calls", writes.check_role_requests(log, T["user_accounts"], g))
-    numbered = save("request_ids", writes.number_role_requests(checked, T["role_requests"]))
-    out.append(_outcome_rows("request_role", numbered))
-    save("role_requests", T["role_requests"].unionByName(
-        conform(writes.new_request_rows(numbered), "role_requests")))
-
-    decisions = save("decisions", writes.decide_role_requests(
-        log, T["user_accounts"], g, T["role_requests"]))
-    out.append(decisions.select("seq", "operation", "reject_reason"))
-    for name, df in writes.apply_decisions(T["role_requests"], T["user_accounts"],
-                                           decisions).items():
-        save(name, df)
-
-    edits = save("student_edits", writes.edit_student_profiles(
-        log, T["user_accounts"], g, T["student"]))
-    out.append(_outcome_rows("edit_student_profile", edits))
-    save("student", writes.apply_student_edits(T["student"], edits))
-
-    own = save("own_edits", writes.edit_own_profiles(log, T["user_accounts"], g))
-    out.append(_outcome_rows("edit_my_profile", own))
-    for name, df in writes.apply_own_profile_edits(T["student"], T["instructor"],
-                                                   T["user_accounts"], own).items():
-        save(name, df)
-    return out
-
-
-def replay_request_log(spark: SparkSession, root: str, key: bytes, epochs: int = REPLAY_EPOCHS,
+    changes = spark.createDataFrame([], "seq long, user_id long, role string")
+    for n in count():
+        def save(name: str, df: DataFrame) -> DataFrame:
+            return materialize(spark, df, os.path.join(folder, f"roles-{n}", name))
+
+        users = save("accounts", versions(t.user_accounts, "user_id", "role", changes))
+        checked = save("checked", writes.check_role_requests(log, users, t.proc_grants))
+        asked = save("requests", writes.number_role_requests(checked, t.role_requests))
+        opened = asked.where(F.col("reject_reason").isNull()).select(
+            "request_id", "user_id", "requested_role", F.lit("Pending").alias("status"),
+            F.col("seq").alias(SINCE))
+        requests = opened.unionByName(
+            t.role_requests.select("request_id", "user_id", "requested_role", "status"),
+            allowMissingColumns=True)
+        decided = save("decisions", writes.decide_role_requests(log, users, t.proc_grants, requests))
+        found = decided.where(F.col("user_id").isNotNull()).select(
+            "seq", "user_id", F.col("new_role").alias("role"))
+        differing = (found.unionByName(changes).groupBy("seq", "user_id", "role").count()
+                     .where(F.col("count") != 2))
+        if differing.isEmpty():
+            return asked, decided, users
+        changes = found
+
+
+def replay_request_log(spark: SparkSession, root: str, key: bytes,
                        out: str | None = None) -> DataFrame:
-    """Replay all write calls epoch by epoch; write the final table states and all outcomes.
+    """Replay all write calls in call order; write the resulting tables and all outcomes.
 
-    Returns one row per write call: seq, operation, epoch, reject_reason.
+    Every call is checked against what the calls before it left: the caller's
+    role, the student's level, the grades and role requests entered so far.
+    Each table that calls can change is written once, to ``out/tables``.
+    Returns one row per write call: seq, operation, reject_reason.
     """
-    base = Tables(spark, root)
+    t = Tables(spark, root)
+    g = t.proc_grants
     out = out or new_run_folder(spark, "replay_request_log")
-    log = base.portal_requests.where(F.col("seq").isNotNull()).dropDuplicates(["seq"])
-    log = materialize(spark, log.where(F.col("operation").isin(WRITE_OPERATIONS)),
-                      os.path.join(out, "log"))
-    cuts = log.approxQuantile("seq", [i / epochs for i in range(1, epochs)], 0.0001) \
-        if epochs > 1 else []
-    bounds = [None] + sorted(set(cuts)) + [None]
-    st = _State(base)
-    outcome_paths = []
-    for e in range(len(bounds) - 1):
-        lo, hi = bounds[e], bounds[e + 1]
-        part = log
-        if lo is not None:
-            part = part.where(F.col("seq") > F.lit(lo))
-        if hi is not None:
-            part = part.where(F.col("seq") <= F.lit(hi))
-        results = _apply_epoch(st, part, key, os.path.join(out, "steps", f"epoch={e}"))
-        p = os.path.join(out, "outcomes", f"epoch={e}")
-        reduce(lambda a, b: a.unionByName(b), results).write.parquet(p)
-        outcome_paths.append(p)
-    final = os.path.join(out, "tables")
-    for name, df in st.tables.items():
-        if name != "proc_grants":
-            df.write.parquet(os.path.join(final, name))
-    return spark.read.parquet(os.path.join(out, "outcomes")).select(
-        "seq", "operation", "epoch", "reject_reason")
+    steps = os.path.join(out, "steps")
+    log = _write_calls(spark, t.portal_requests, os.path.join(steps, "log"))
+
+    def save(name: str, df: DataFrame) -> DataFrame:
+        return materialize(spark, df, os.path.join(steps, name))
+
+    asked, decided, users = _settle_roles(spark, t, log, steps)
+
+    levels = save("levels", writes.check_reclassifications(log, t.student))
+    new_levels = levels.where(F.col("reject_reason").isNull())
+    students = versions(t.student.select("student_id", "clearance_level"), "student_id",
+                        "clearance_level", new_levels)
+    checked = save("checked_grades", writes.check_grade_entries(log, users, g, students, t.course))
+    entered = save("entered_grades", writes.number_grade_entries(checked, t.grades))
+    grade_ids = entered.where(F.col("reject_reason").isNull()).select(
+        "grade_id", F.col("seq").alias(SINCE)).unionByName(
+        t.grades.select("grade_id"), allowMissingColumns=True)
+    published = save("publications", writes.publish_grades(log, users, g, grade_ids))
+    checked = save("checked_attendance", writes.check_attendance_records(
+        log, users, g, t.student, t.course, t.ta_course, t.enrollment))
+    recorded = save("recorded_attendance", writes.number_attendance_records(checked, t.attendance))
+    edits = save("student_edits", writes.edit_student_profiles(log, users, g, t.student))
+    own = save("own_edits", writes.edit_own_profiles(log, users, g))
+
+    def appended(name: str, rows: DataFrame) -> DataFrame:
+        return t.get(name).unionByName(conform(rows, name))
+
+    last_levels = new_levels.groupBy("student_id").agg(
+        F.max_by("clearance_level", "seq").alias("clearance_level"))
+    tables = writes.apply_decisions(appended("role_requests", writes.new_request_rows(asked)),
+                                    t.user_accounts, decided)
+    tables |= writes.apply_profile_edits(writes.apply_reclassifications(t.student, last_levels),
+                                         t.instructor, tables["user_accounts"], edits, own)
+    tables["grades"] = writes.apply_publications(
+        appended("grades", writes.new_grade_rows(entered, key)), published)
+    tables["attendance"] = appended("attendance", writes.new_attendance_rows(recorded))
+    for name, df in tables.items():
+        df.write.parquet(os.path.join(out, "tables", name))
+
+    outcomes = [_outcome_rows(op, df) for op, df in {
+        "reclassify_student": levels, "insert_grade": entered, "set_grade_published": published,
+        "record_attendance": recorded, "request_role": asked, "edit_student_profile": edits,
+        "edit_my_profile": own}.items()]
+    outcomes.append(decided.select("seq", "operation", "reject_reason"))
+    return materialize(spark, reduce(DataFrame.unionByName, outcomes), os.path.join(out, "outcomes"))
 
 
 def _own_profile(t: Tables, who: int) -> DataFrame:

@@ -196,7 +196,7 @@ BODY_FIELDS: dict[str, dict[str, tuple[str, bool]]] = {
     "view_my_profile": {},
 }
 
-# Operations that change tables, in the order a replay applies their batches.
+# Operations that change tables.
 WRITE_OPERATIONS = [
     "reclassify_student", "insert_grade", "set_grade_published", "record_attendance",
     "request_role", "approve_role_request", "deny_role_request",
