@@ -160,9 +160,8 @@ def failed_logins(resolved: DataFrame, attempts: DataFrame) -> DataFrame:
 def login_failure_bursts(failed: DataFrame, window: str = "10 minutes",
                          threshold: int = 5) -> DataFrame:
     """(username, window_start, failures) with at least ``threshold`` failures per tumbling window."""
-    w = F.window(F.col("attempted_at").cast("timestamp"), window)
+    w = F.window("attempted_at", window)
     return (failed.groupBy("username", w.alias("w"))
             .agg(F.count(F.lit(1)).alias("failures"))
             .where(F.col("failures") >= threshold)
-            .select("username", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                    "failures"))
+            .select("username", F.col("w.start").alias("window_start"), "failures"))

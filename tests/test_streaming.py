@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from custodia.sources import portal_log
-from custodia.streaming import portal_stream
+from custodia.schemas import SCHEMAS
+from custodia.streaming import portal_stream, windows
 from custodia.streaming.sinks import committed, read_output
-from tests.fixtures import TEST_KEY, Seed
+from tests.fixtures import TEST_KEY, Seed, ts
 
 
 @pytest.fixture(scope="module")
@@ -70,3 +71,22 @@ def test_replayed_batch_appends_nothing_twice(seed_spark, tmp_path):
                 portal_stream.applied_outcomes(spark, out).collect()}
     assert outcomes == {1: (None, 5), 2: (None, 6), 3: ("ROLE_DENIED", None), 4: (None, 7)}
     assert grades.where(F.col("grade_id") == 7).select("student_id").collect()[0][0] == 3
+
+
+def test_a_burst_of_failed_logins_counts_however_late_it_lands(seed_spark, tmp_path):
+    """The attempts and their passwords are made up."""
+    spark, seed = seed_spark
+    landing, out, ck = (str(tmp_path / n) for n in ("landing", "out", "ck"))
+    assert windows.login_failure_bursts(spark, out).count() == 0
+    burst = [(n, ts(n / 60), None, " ta.one ", f"guess{n}") for n in range(6)]
+    files = [
+        burst[:2] + [(50, ts(0), None, "ta.one", "pw-ta")],
+        [(51, ts(90), None, "ta.one", "guess")],  # days later
+        burst[1:] + [(None, ts(0), None, "ta.one", "guess")],
+    ]
+    for rows in files:
+        spark.createDataFrame(rows, SCHEMAS["login_attempts"]).write.mode("append").parquet(landing)
+        windows.start_login_failures(spark, landing, out, ck, seed.user_accounts,
+                                     TEST_KEY).awaitTermination()
+    assert [tuple(r) for r in windows.login_failure_bursts(spark, out).collect()] == [
+        ("ta.one", ts(0), 6)]
