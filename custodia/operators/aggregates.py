@@ -37,12 +37,22 @@ def _grade_parts(grades: DataFrame, key: bytes | str) -> DataFrame:
         F.col("__grade").isNotNull().cast("bigint").alias("__has"))
 
 
+def _distinct_cells(grades: DataFrame, key: bytes | str, by: str) -> DataFrame:
+    """Per group and distinct grade cell: the decrypted ``__grade`` and the number of ``__rows``.
+
+    Equal grades have equal cells, so a group has few of them, however many rows it has.
+    """
+    return (grades.groupBy(by, "grade_enc").agg(F.count(F.lit(1)).alias("__rows"))
+            .withColumn("__grade", crypto.decrypt_decimal(F.col("grade_enc"), key)))
+
+
 def grade_group_stats(grades: DataFrame, key: bytes | str, by: str = "course_id") -> DataFrame:
     """Per group: rows, sum of grades in hundredths, and non-NULL grades."""
-    return _grade_parts(grades, key).groupBy(by).agg(
-        F.count(F.lit(1)).alias("records_count"),
-        F.sum("__hundredths").alias("__sum"),
-        F.sum("__has").alias("__n"))
+    hundredths = (F.col("__grade") * 100).cast("bigint")
+    return _distinct_cells(grades, key, by).groupBy(by).agg(
+        F.sum("__rows").alias("records_count"),
+        F.sum(hundredths * F.col("__rows")).alias("__sum"),
+        F.sum(F.when(F.col("__grade").isNotNull(), F.col("__rows")).otherwise(0)).alias("__n"))
 
 
 def safe_avg_grades(grades: DataFrame, key: bytes | str,
@@ -146,9 +156,7 @@ def safe_grade_histogram(grades: DataFrame, key: bytes | str, band: int = 10,
     than ``min_rows`` rows is not shown, so no single grade can be read off
     the histogram.
     """
-    g = crypto.decode_by_dictionary(grades.select("course_id", "grade_enc"), "grade_enc",
-                                    "__grade", crypto.decrypt_decimal, key)
-    cells = (g.where(F.col("__grade").isNotNull())
+    cells = (_distinct_cells(grades, key, "course_id").where(F.col("__grade").isNotNull())
              .withColumn("band_start", (F.floor(F.col("__grade") / band) * band).cast("int"))
-             .groupBy("course_id", "band_start").agg(F.count(F.lit(1)).alias("records_count")))
+             .groupBy("course_id", "band_start").agg(F.sum("__rows").alias("records_count")))
     return cells.where(F.col("records_count") >= min_rows)

@@ -7,19 +7,19 @@ checks generated from :mod:`custodia.schemas`:
 * row rules: one scan per table; each row yields an array of broken rule
   names, which is exploded (rows that break nothing yield nothing);
 * unique keys: ``groupBy(key).count() > 1``, with map-side partial counts;
-* references: a ``left_anti`` join of non-NULL child values to the parent key,
-  which Spark broadcasts when the parent is small and otherwise sort-merges
-  (hot child values such as a mandatory course are split by skew handling).
+* references: the distinct values of all references are compared with the parent
+  keys, and the few missing ones are written and joined back.  A hot value such
+  as a mandatory course is combined before any row moves.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custodia.operators.joins import bounded_broadcast
+from custodia.runtime import materialize, new_run_folder
 from custodia.schemas import (
     DOMAINS,
     MAX_LENGTH,
@@ -35,8 +35,8 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def row_rule_violations(table: str, df: DataFrame) -> DataFrame:
-    """Rows of one table breaking a NOT NULL, length or domain rule: (table_name, key_value, rule)."""
+def broken_rules(table: str) -> Column:
+    """The NOT NULL, length and domain rules that a row of ``table`` breaks."""
     checks = []
     for c in NOT_NULL.get(table, []):
         checks.append(F.when(F.col(c).isNull(), F.lit(f"{c}:not_null")))
@@ -44,9 +44,12 @@ def row_rule_violations(table: str, df: DataFrame) -> DataFrame:
         checks.append(F.when(F.length(F.col(c)) > n, F.lit(f"{c}:too_long")))
     for c, allowed in DOMAINS.get(table, {}).items():
         checks.append(F.when(~F.col(c).isin(allowed), F.lit(f"{c}:domain")))
-    pk = primary_key(table)
-    broken = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    return (df.select(F.col(pk).alias("key_value"), broken.alias("__broken"))
+    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+
+
+def row_rule_violations(table: str, df: DataFrame) -> DataFrame:
+    """Rows of one table with the rules that they break: (table_name, key_value, rule)."""
+    return (df.select(F.col(primary_key(table)).alias("key_value"), broken_rules(table).alias("__broken"))
             .where(F.size("__broken") > 0)
             .select(F.lit(table).alias("table_name"), "key_value",
                     F.explode("__broken").alias("rule")))
@@ -77,21 +80,33 @@ def check_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def reference_violations(child_table: str, child: DataFrame, column: str,
-                         parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows whose non-NULL reference names no parent row."""
-    keys = parent.select(F.col(parent_column).alias("__ref")).where(F.col("__ref").isNotNull())
-    pk = primary_key(child_table)
-    c = child.select(F.col(pk).alias("child_key"), F.col(column).alias("__ref")) \
-        .where(F.col("__ref").isNotNull())
-    return c.join(keys, "__ref", "left_anti").select(
-        F.lit(child_table).alias("child_table"), F.lit(column).alias("child_column"),
-        "child_key", F.col("__ref").alias("missing_value"))
+def _references(children: dict[str, DataFrame], references: list[tuple]) -> DataFrame:
+    """One row per non-NULL reference of the child tables, with the parent table it names."""
+    parts = []
+    for child in dict.fromkeys(r[0] for r in references):
+        cells = F.array(*[F.struct(F.lit(column).alias("child_column"), F.lit(parent).alias("parent_table"),
+                                   F.col(column).alias("value"))
+                          for table, column, parent, _ in references if table == child])
+        parts.append(children[child].select(F.lit(child).alias("child_table"),
+                                            F.col(primary_key(child)).alias("child_key"), F.inline(cells)))
+    return _union(parts).where(F.col("value").isNotNull())
+
+
+def missing_references(children: dict[str, DataFrame], parents: dict[str, DataFrame],
+                       references: list[tuple] = REFERENCES) -> DataFrame:
+    """Distinct ``parent_table``, ``value`` that child rows refer to and no parent row has."""
+    keys = _union([parents[table].select(F.lit(table).alias("parent_table"), F.col(key).alias("value"))
+                   for table, key in dict.fromkeys(r[2:] for r in references)])
+    return (_references(children, references).select("parent_table", "value").distinct()
+            .join(keys, ["parent_table", "value"], "left_anti"))
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union([reference_violations(ct, tables[ct], cc, tables[pt], pc)
-                   for ct, cc, pt, pc in REFERENCES])
+    """Child rows whose non-NULL reference names no parent row."""
+    spark = tables["student"].sparkSession
+    missing = materialize(spark, missing_references(tables, tables), new_run_folder(spark, "missing-references"))
+    return _references(tables, REFERENCES).join(missing, ["parent_table", "value"]).select(
+        "child_table", "child_column", "child_key", F.col("value").alias("missing_value"))
 
 
 def integrity_summary(row_rules: DataFrame, unique_keys: DataFrame,
@@ -127,44 +142,36 @@ def audit_rows(row_rules: DataFrame, unique_keys: DataFrame,
     ])
 
 
-def cascade_delete(targets: DataFrame, student: DataFrame, users: DataFrame,
-                   enrollment: DataFrame, grades: DataFrame, attendance: DataFrame):
-    """Delete students with their enrollments, grades and attendance, unless an account links them.
+def purge_outcomes(targets: DataFrame, student: DataFrame, users: DataFrame) -> DataFrame:
+    """NOT_FOUND, BLOCKED or DELETED for every distinct student to delete.
 
-    ``targets`` has a ``student_id`` column.  Returns ``(outcomes, tables)``:
-    one outcome row per distinct target (NOT_FOUND, BLOCKED or DELETED, with
-    the child rows removed), and the new states of the four tables.
     Account links do not cascade, so a linked student is BLOCKED and nothing
-    of it changes.  One level deep.
+    of it changes.
     """
     t = targets.select("student_id").where(F.col("student_id").isNotNull()).distinct()
     exists = student.select("student_id").distinct().withColumn("__exists", F.lit(True))
     linked = (users.select("student_id").where(F.col("student_id").isNotNull()).distinct()
               .withColumn("__linked", F.lit(True)))
-    o = t.join(exists, "student_id", "left").join(linked, "student_id", "left")
     outcome = (F.when(F.col("__exists").isNull(), F.lit("NOT_FOUND"))
                .when(F.col("__linked").isNotNull(), F.lit("BLOCKED"))
                .otherwise(F.lit("DELETED")))
-    o = o.select("student_id", outcome.alias("outcome"))
-    # The deleted ids are usually few next to the child tables: broadcast them
-    # when a count allows, so the children are filtered without a shuffle.
-    deleted = bounded_broadcast(o.where(F.col("outcome") == "DELETED").select("student_id"))
-
-    def removed(child: DataFrame, name: str) -> DataFrame:
-        return (child.join(deleted, "student_id", "left_semi").groupBy("student_id")
-                .agg(F.count(F.lit(1)).alias(name)))
-
-    for child, name in ((enrollment, "removed_enrollments"), (grades, "removed_grades"),
-                        (attendance, "removed_attendance")):
-        o = o.join(removed(child, name), "student_id", "left") \
-            .withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("bigint")))
-    tables = {
-        "student": student.join(deleted, "student_id", "left_anti"),
-        "enrollment": enrollment.join(deleted, "student_id", "left_anti"),
-        "grades": grades.join(deleted, "student_id", "left_anti"),
-        "attendance": attendance.join(deleted, "student_id", "left_anti"),
-    }
-    return o, tables
+    return (t.join(exists, "student_id", "left").join(linked, "student_id", "left")
+            .select("student_id", outcome.alias("outcome")))
+
+
+def with_removed_rows(outcomes: DataFrame, children: dict[str, DataFrame]) -> DataFrame:
+    """The outcomes with the number of child rows that go with each student, one column per child.
+
+    Pass written outcomes: Spark then knows how few they are and filters the
+    child tables without a shuffle.
+    """
+    deleted = outcomes.where(F.col("outcome") == "DELETED").select("student_id")
+    for name, child in children.items():
+        removed = (child.join(deleted, "student_id", "left_semi").groupBy("student_id")
+                   .agg(F.count(F.lit(1)).alias(name)))
+        outcomes = (outcomes.join(removed, "student_id", "left")
+                    .withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("bigint"))))
+    return outcomes
 
 
 def attendance_without_enrollment(attendance: DataFrame, enrollment: DataFrame) -> DataFrame:

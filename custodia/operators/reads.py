@@ -165,10 +165,9 @@ def published_transcripts(grades: DataFrame, users: DataFrame, course: DataFrame
     linked = (users.where((F.col("role") == "Student") & F.col("student_id").isNotNull())
               .select("student_id").distinct())
     names = course.select("course_id", "course_name").dropDuplicates(["course_id"])
-    g = (grades.where(F.col("is_published") == F.lit(True))
-         .join(linked, "student_id", "left_semi")
-         .join(names, "course_id", "left"))
-    g = crypto.decode_by_dictionary(g, "grade_enc", "grade", crypto.decrypt_decimal, key)
+    g = crypto.decode_by_dictionary(grades.where(F.col("is_published") == F.lit(True)),
+                                    "grade_enc", "grade", crypto.decrypt_decimal, key)
+    g = g.join(linked, "student_id", "left_semi").join(names, "course_id", "left")
     return g.select("grade_id", "student_id", "course_id", "course_name", "grade",
                     "published_date")
 
@@ -312,10 +311,9 @@ def student_profiles(log: DataFrame, users: DataFrame, grants: DataFrame, studen
                      F.when(role == "Student", F.col("actor_student_id")).otherwise(body_id))
     pairs = (c.where(role == "TA").select("actor_user_id", "target")
              .where(F.col("target").isNotNull()).distinct())
-    in_scope = (pairs.join(enrollment.select(F.col("student_id").alias("target"), "course_id")
-                           .dropDuplicates(), "target")
-                .join(ta_course.select(F.col("ta_user_id").alias("actor_user_id"), "course_id")
-                      .dropDuplicates(), ["actor_user_id", "course_id"], "left_semi")
+    in_scope = (pairs.join(enrollment.select(F.col("student_id").alias("target"), "course_id"), "target")
+                .join(ta_course.select(F.col("ta_user_id").alias("actor_user_id"), "course_id"),
+                      ["actor_user_id", "course_id"], "left_semi")
                 .select("actor_user_id", "target").distinct()
                 .withColumn("in_scope", F.lit(True)))
     c = c.join(in_scope, ["actor_user_id", "target"], "left")

@@ -14,6 +14,8 @@ read as of each call's seq instead.  Accepted calls are then applied:
   unique (key, seq) pair, so a hot key never gathers in one task;
 * approvals and denials compete: per request the lowest-seq deciding call wins.
 
+Checks read the log once for the calls and once per lookup table for its keys,
+so pass a log that holds little else and is written, not computed.
 Each function returns plain DataFrames; :mod:`custodia.plans.jobs` writes them.
 """
 
@@ -42,12 +44,19 @@ def reason_chain(*checks: tuple[Column, str]) -> Column:
     return out
 
 
-def _flag(df: DataFrame, cols: list[str], name: str) -> DataFrame:
-    """Distinct key tuples of a lookup table, with ``name`` = true: a left join never multiplies."""
-    not_null = F.lit(True)
-    for c in cols:
-        not_null = not_null & F.col(c).isNotNull()
-    return df.select(*cols, *bounds(df)).where(not_null).dropDuplicates().withColumn(name, F.lit(True))
+def _asked(table: DataFrame, calls: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of a lookup table whose keys occur in the calls.
+
+    A batch asks about few keys of a large table.  Only their rows are then
+    shuffled and freed of duplicates.
+    """
+    return table.join(calls.select(*keys).distinct(), keys, "left_semi")
+
+
+def _flag(df: DataFrame, cols: list[str], name: str, calls: DataFrame) -> DataFrame:
+    """Distinct keys that the calls ask about, with ``name`` = true: a left join never multiplies."""
+    return (_asked(df.select(*cols, *bounds(df)), calls, cols).dropDuplicates()
+            .withColumn(name, F.lit(True)))
 
 
 def _known(name: str) -> Column:
@@ -89,15 +98,16 @@ def check_grade_entries(log: DataFrame, users: DataFrame, grants: DataFrame,
     COURSE_NOT_FOUND, CLEARANCE_TOO_LOW (writer's level below the student's).
     Enrollment and repeated grades are not checked.
     """
-    c = with_actor(commands(log, "insert_grade"), users, grants)
-    c = (c.withColumn("student_id", J.int_field(F.col("v"), "student_id"))
-         .withColumn("course_id", J.int_field(F.col("v"), "course_id"))
-         .withColumn("grade", J.decimal_field(F.col("v"), "grade", 5, 2)))
+    calls = (commands(log, "insert_grade")
+             .withColumn("student_id", J.int_field(F.col("v"), "student_id"))
+             .withColumn("course_id", J.int_field(F.col("v"), "course_id"))
+             .withColumn("grade", J.decimal_field(F.col("v"), "grade", 5, 2)))
+    c = with_actor(calls, users, grants)
     st = student.select("student_id", F.col("clearance_level").alias("student_clearance"),
-                        *bounds(student)) \
-        .where(F.col("student_id").isNotNull()).dropDuplicates(["student_id", *bounds(student)])
+                        *bounds(student))
+    st = _asked(st, calls, ["student_id"]).dropDuplicates(["student_id", *bounds(student)])
     c = (left_lookup(c, st, ["student_id"])
-         .join(_flag(course, ["course_id"], "course_known"), "course_id", "left"))
+         .join(_flag(course, ["course_id"], "course_known", calls), "course_id", "left"))
     bad = (~J.is_object(F.col("v")) | F.col("student_id").isNull()
            | F.col("course_id").isNull() | F.col("grade").isNull())
     reason = reason_chain(
@@ -144,10 +154,10 @@ def publish_grades(log: DataFrame, users: DataFrame, grants: DataFrame,
     Publishing stamps ``published_date`` with the call's time, even when the
     grade is already published; unpublishing clears it.
     """
-    c = with_actor(commands(log, "set_grade_published"), users, grants)
-    c = (c.withColumn("grade_id", J.int_field(F.col("v"), "grade_id"))
-         .withColumn("publish", J.bool_field(F.col("v"), "publish")))
-    c = left_lookup(c, _flag(grades, ["grade_id"], "grade_known"), ["grade_id"])
+    calls = (commands(log, "set_grade_published")
+             .withColumn("grade_id", J.int_field(F.col("v"), "grade_id"))
+             .withColumn("publish", J.bool_field(F.col("v"), "publish")))
+    c = left_lookup(with_actor(calls, users, grants), _flag(grades, ["grade_id"], "grade_known", calls), ["grade_id"])
     bad = ~J.is_object(F.col("v")) | F.col("grade_id").isNull() | F.col("publish").isNull()
     reason = reason_chain(
         (~F.col("allowed"), "ROLE_DENIED"),
@@ -188,16 +198,17 @@ def check_attendance_records(log: DataFrame, users: DataFrame, grants: DataFrame
     ROLE_DENIED, BAD_INPUT, STUDENT_NOT_FOUND, COURSE_NOT_FOUND,
     TA_NOT_ASSIGNED (TAs only), NOT_ENROLLED.  Repeated records are allowed.
     """
-    c = with_actor(commands(log, "record_attendance"), users, grants)
-    c = (c.withColumn("student_id", J.int_field(F.col("v"), "student_id"))
-         .withColumn("course_id", J.int_field(F.col("v"), "course_id"))
-         .withColumn("status", J.bool_field(F.col("v"), "status")))
+    calls = (commands(log, "record_attendance")
+             .withColumn("student_id", J.int_field(F.col("v"), "student_id"))
+             .withColumn("course_id", J.int_field(F.col("v"), "course_id"))
+             .withColumn("status", J.bool_field(F.col("v"), "status")))
+    c = with_actor(calls, users, grants)
     assigned = ta_course.select(F.col("ta_user_id").alias("actor_user_id"), "course_id")
-    c = (c.join(_flag(student, ["student_id"], "student_known"), "student_id", "left")
-         .join(_flag(course, ["course_id"], "course_known"), "course_id", "left")
-         .join(_flag(assigned, ["actor_user_id", "course_id"], "assigned"),
+    c = (c.join(_flag(student, ["student_id"], "student_known", calls), "student_id", "left")
+         .join(_flag(course, ["course_id"], "course_known", calls), "course_id", "left")
+         .join(_flag(assigned, ["actor_user_id", "course_id"], "assigned", calls),
                ["actor_user_id", "course_id"], "left")
-         .join(_flag(enrollment, ["student_id", "course_id"], "enrolled"),
+         .join(_flag(enrollment, ["student_id", "course_id"], "enrolled", calls),
                ["student_id", "course_id"], "left"))
     bad = (~J.is_object(F.col("v")) | F.col("student_id").isNull()
            | F.col("course_id").isNull() | F.col("status").isNull())
@@ -290,14 +301,14 @@ def decide_role_requests(log: DataFrame, users: DataFrame, grants: DataFrame,
     Outcomes carry ``operation``; an approval's ``final`` marks the
     highest-seq accepted approval per user, whose role stands.
     """
-    c = with_actor(commands(log, "approve_role_request", "deny_role_request"),
-                   users, grants)
-    c = c.withColumn("request_id", J.int_field(F.col("v"), "request_id"))
+    calls = (commands(log, "approve_role_request", "deny_role_request")
+             .withColumn("request_id", J.int_field(F.col("v"), "request_id")))
+    c = with_actor(calls, users, grants)
     req = role_requests.select(
         "request_id", F.col("user_id").alias("req_user_id"), "requested_role",
         F.col("status").alias("status_before"), F.lit(True).alias("req_known"),
-        *bounds(role_requests)
-    ).where(F.col("request_id").isNotNull()).dropDuplicates(["request_id"])
+        *bounds(role_requests))
+    req = _asked(req, calls, ["request_id"]).dropDuplicates(["request_id"])
     c = left_lookup(c, req, ["request_id"])
     is_approve = F.col("operation") == "approve_role_request"
     pending = _known("req_known") & (F.col("status_before") == "Pending")
@@ -372,12 +383,12 @@ def edit_student_profiles(log: DataFrame, users: DataFrame, grants: DataFrame,
     blank), NOT_OWN_PROFILE (a Student editing another record or unlinked),
     STUDENT_NOT_FOUND.  Texts are trimmed and cut to 100 characters.
     """
-    c = with_actor(commands(log, "edit_student_profile"), users, grants)
     v = F.col("v")
-    c = c.withColumn("student_id", J.int_field(v, "student_id"))
+    calls = commands(log, "edit_student_profile").withColumn("student_id", J.int_field(v, "student_id"))
+    c = with_actor(calls, users, grants)
     for f in ("full_name", "email", "department"):
         c = c.withColumn(f, T.cut(T.trim(J.string_field(v, f)), 100))
-    c = c.join(_flag(student, ["student_id"], "student_known"), "student_id", "left")
+    c = c.join(_flag(student, ["student_id"], "student_known", calls), "student_id", "left")
     bad = ~J.is_object(v) | F.col("student_id").isNull()
     for f in ("full_name", "email", "department"):
         bad = bad | F.col(f).isNull() | (F.col(f) == "")
@@ -493,11 +504,10 @@ def check_reclassifications(log: DataFrame, student: DataFrame) -> DataFrame:
     BAD_INPUT when either field is not a JSON integer (or the level does not
     fit an int); STUDENT_NOT_FOUND when no student row has the id.
     """
-    c = commands(log, "reclassify_student")
     v = F.col("v")
-    c = (c.withColumn("student_id", J.int_field(v, "student_id"))
-         .withColumn("clearance_level", J.int_field(v, "clearance_level").try_cast("int"))
-         .join(_flag(student, ["student_id"], "known"), "student_id", "left"))
+    calls = (commands(log, "reclassify_student").withColumn("student_id", J.int_field(v, "student_id"))
+             .withColumn("clearance_level", J.int_field(v, "clearance_level").try_cast("int")))
+    c = calls.join(_flag(student, ["student_id"], "known", calls), "student_id", "left")
     reason = reason_chain(
         (F.col("student_id").isNull() | F.col("clearance_level").isNull(), "BAD_INPUT"),
         (~_known("known"), "STUDENT_NOT_FOUND"),

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from custodia.errors import MissingKey
 from custodia.functions import crypto
-from custodia.operators import accounts, aggregates, display, integrity, reads, writes
+from custodia.operators import accounts, aggregates, constrained_load, disclosures, display, integrity, reads, reviews
+from custodia.operators import writes
 from custodia.operators.ids import assign_dense_ids, max_id
-from custodia.operators.joins import bounded_broadcast
 from custodia.operators import policy
 from custodia.runtime import materialize, new_run_folder
 from custodia.schemas import RECORD_TABLES
@@ -286,7 +286,11 @@ def decrypt_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def rotate_key(spark: SparkSession, root: str, new_key: str | bytes = ROTATION_KEY_HEX,
                out: str | None = None) -> DataFrame:
-    """Re-encrypt the grade cells under ``new_key``; unreadable cells are copied unchanged."""
+    """Re-encrypt the grade cells under ``new_key``; unreadable cells are copied unchanged.
+
+    The table is written once, in one subfolder for rows with unreadable cells
+    and one for all others.
+    """
     key = table_key(spark)
     k2 = crypto.key_bytes(new_key)
     g = _t(spark, root).grades
@@ -300,9 +304,10 @@ def rotate_key(spark: SparkSession, root: str, new_key: str | bytes = ROTATION_K
     rotated = g.select(*[new_cells.get(n, F.col(n)) for n in g.columns],
                        unreadable.alias("unreadable"))
     out = out or new_run_folder(spark, "rotate_key")
-    written = materialize(spark, rotated, os.path.join(out, "grades_with_flags"))
-    written.drop("unreadable").write.parquet(os.path.join(out, "grades"))
-    return written.select("grade_id", "student_id_enc", "grade_enc", "unreadable")
+    folder = os.path.join(out, "grades")
+    rotated.write.partitionBy("unreadable").parquet(folder)
+    return (spark.read.schema(rotated.schema).parquet(folder)
+            .select("grade_id", "student_id_enc", "grade_enc", "unreadable"))
 
 
 # ---------------------------------------------------------------- integrity
@@ -374,11 +379,13 @@ def cascade_delete(spark: SparkSession, root: str, targets: DataFrame | None = N
                     .unionByName(t.attendance.select("student_id"))
                     .join(t.student.select("student_id"), "student_id", "left_anti"))
         targets = never_enrolled.unionByName(dangling)
-    outcomes, tables = integrity.cascade_delete(targets, t.student, t.user_accounts,
-                                                t.enrollment, t.grades, t.attendance)
     out = out or new_run_folder(spark, "cascade_delete")
-    result = materialize(spark, outcomes, os.path.join(out, "outcomes"))
-    deleted = bounded_broadcast(result.where(F.col("outcome") == "DELETED").select("student_id"))
+    decided = materialize(spark, integrity.purge_outcomes(targets, t.student, t.user_accounts),
+                          os.path.join(out, "decided"))
+    result = materialize(spark, integrity.with_removed_rows(decided, {
+        "removed_enrollments": t.enrollment, "removed_grades": t.grades, "removed_attendance": t.attendance}),
+        os.path.join(out, "outcomes"))
+    deleted = decided.where(F.col("outcome") == "DELETED").select("student_id")
     for name, table in (("student", t.student), ("enrollment", t.enrollment),
                         ("grades", t.grades), ("attendance", t.attendance)):
         table.join(deleted, "student_id", "left_anti").write.parquet(os.path.join(out, name))
@@ -437,8 +444,13 @@ def parse_commands(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- writes
 
-def _append_job(spark, root, name, out, checked, number, outcome_cols, rows, table, table_name):
-    out = out or new_run_folder(spark, name)
+def _calls(spark: SparkSession, t: Tables, out: str, *operations: str) -> DataFrame:
+    """The distinct calls of these operations, written so that the log itself is read once."""
+    own = t.portal_requests.where(F.col("operation").isin(list(operations)))
+    return materialize(spark, portal_log.distinct_calls(own), os.path.join(out, "calls"))
+
+
+def _append_job(spark, out, checked, number, outcome_cols, rows, table, table_name):
     checked = materialize(spark, checked, os.path.join(out, "checked"))
     numbered = materialize(spark, number(checked, table), os.path.join(out, "numbered"))
     append_rows(rows(numbered), os.path.join(out, table_name), table_name)
@@ -450,26 +462,29 @@ def _append_job(spark, root, name, out, checked, number, outcome_cols, rows, tab
 def insert_grades(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = _t(spark, root)
     key = table_key(spark)
-    checked = writes.check_grade_entries(t.portal_requests, t.user_accounts, t.proc_grants,
+    out = out or new_run_folder(spark, "insert_grades")
+    checked = writes.check_grade_entries(_calls(spark, t, out, "insert_grade"), t.user_accounts, t.proc_grants,
                                          t.student, t.course)
-    return _append_job(spark, root, "insert_grades", out, checked, writes.number_grade_entries,
+    return _append_job(spark, out, checked, writes.number_grade_entries,
                        writes.grade_entry_outcomes, lambda n: writes.new_grade_rows(n, key),
                        t.grades, "grades")
 
 
 def record_attendance(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = _t(spark, root)
-    checked = writes.check_attendance_records(t.portal_requests, t.user_accounts, t.proc_grants,
-                                              t.student, t.course, t.ta_course, t.enrollment)
-    return _append_job(spark, root, "record_attendance", out, checked,
+    out = out or new_run_folder(spark, "record_attendance")
+    checked = writes.check_attendance_records(_calls(spark, t, out, "record_attendance"), t.user_accounts,
+                                              t.proc_grants, t.student, t.course, t.ta_course, t.enrollment)
+    return _append_job(spark, out, checked,
                        writes.number_attendance_records, writes.attendance_outcomes,
                        writes.new_attendance_rows, t.attendance, "attendance")
 
 
 def submit_role_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = _t(spark, root)
+    out = out or new_run_folder(spark, "submit_role_requests")
     checked = writes.check_role_requests(t.portal_requests, t.user_accounts, t.proc_grants)
-    return _append_job(spark, root, "submit_role_requests", out, checked,
+    return _append_job(spark, out, checked,
                        writes.number_role_requests, writes.role_request_outcomes,
                        writes.new_request_rows, t.role_requests, "role_requests")
 
@@ -477,8 +492,8 @@ def submit_role_requests(spark: SparkSession, root: str, out: str | None = None)
 def publish_grades(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = _t(spark, root)
     out = out or new_run_folder(spark, "publish_grades")
-    outcomes = materialize(spark, writes.publish_grades(t.portal_requests, t.user_accounts,
-                                                        t.proc_grants, t.grades),
+    calls = _calls(spark, t, out, "set_grade_published")
+    outcomes = materialize(spark, writes.publish_grades(calls, t.user_accounts, t.proc_grants, t.grades),
                            os.path.join(out, "outcomes"))
     writes.apply_publications(t.grades, outcomes).write.parquet(os.path.join(out, "grades"))
     writes.rejected(outcomes).write.parquet(os.path.join(out, "rejected"))
@@ -488,8 +503,9 @@ def publish_grades(spark: SparkSession, root: str, out: str | None = None) -> Da
 def _decisions(spark: SparkSession, root: str, out: str | None) -> DataFrame:
     t = _t(spark, root)
     out = out or new_run_folder(spark, "role_decisions")
+    calls = _calls(spark, t, out, "approve_role_request", "deny_role_request")
     outcomes = materialize(spark, writes.decide_role_requests(
-        t.portal_requests, t.user_accounts, t.proc_grants, t.role_requests),
+        calls, t.user_accounts, t.proc_grants, t.role_requests),
         os.path.join(out, "outcomes"))
     for name, df in writes.apply_decisions(t.role_requests, t.user_accounts, outcomes).items():
         df.write.parquet(os.path.join(out, name))
@@ -509,7 +525,7 @@ def edit_student_profiles(spark: SparkSession, root: str, out: str | None = None
     t = _t(spark, root)
     out = out or new_run_folder(spark, "edit_student_profiles")
     outcomes = materialize(spark, writes.edit_student_profiles(
-        t.portal_requests, t.user_accounts, t.proc_grants, t.student),
+        _calls(spark, t, out, "edit_student_profile"), t.user_accounts, t.proc_grants, t.student),
         os.path.join(out, "outcomes"))
     writes.apply_student_edits(t.student, outcomes).write.parquet(os.path.join(out, "student"))
     writes.rejected(outcomes).write.parquet(os.path.join(out, "rejected"))
@@ -531,7 +547,7 @@ def edit_own_profiles(spark: SparkSession, root: str, out: str | None = None) ->
 def reclassify_students(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = _t(spark, root)
     out = out or new_run_folder(spark, "reclassify_students")
-    latest = materialize(spark, writes.reclassify_students(t.portal_requests, t.student),
+    latest = materialize(spark, writes.reclassify_students(_calls(spark, t, out, "reclassify_student"), t.student),
                          os.path.join(out, "changes"))
     writes.apply_reclassifications(t.student, latest).write.parquet(os.path.join(out, "student"))
     return latest
@@ -575,3 +591,36 @@ def publication_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def safe_grade_histogram(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return aggregates.safe_grade_histogram(t.grades, table_key(spark))
+
+
+def access_review(spark: SparkSession, root: str) -> DataFrame:
+    """Rights that accounts never used, calls they were refused, and when they were last active."""
+    t = _t(spark, root)
+    return reviews.access_review(t.user_accounts, t.proc_grants, t.portal_requests, t.login_attempts,
+                                 table_key(spark))
+
+
+def guessed_logins(spark: SparkSession, root: str) -> DataFrame:
+    """Logins that follow a burst of failures on the same username, over both logs of attempts."""
+    t = _t(spark, root)
+    return reviews.guessed_logins(t.login_attempts.unionByName(t.followup_logins), t.user_accounts,
+                                  table_key(spark))
+
+
+def average_inference_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Grades that the safe averages of two days give away."""
+    return reviews.average_inference_audit(_t(spark, root).grades, table_key(spark))
+
+
+def disclosure_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per student, how many accounts were shown something about it."""
+    t = _t(spark, root)
+    return disclosures.disclosure_report(t.portal_requests, t.user_accounts, t.proc_grants, t.student,
+                                         t.enrollment, t.ta_course, t.grades, t.attendance)
+
+
+def load_constrained_schema(spark: SparkSession, root: str, load_time: dt.datetime = AS_OF,
+                            out: str | None = None) -> DataFrame:
+    """Load all record tables; rows that break a constraint go to a quarantine with their dependents."""
+    out = out or new_run_folder(spark, "load_constrained_schema")
+    return constrained_load.load_constrained(spark, _record_tables(_t(spark, root)), load_time, out)

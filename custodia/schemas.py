@@ -78,6 +78,8 @@ SCHEMAS: dict[str, StructType] = {
         ("attempt_id", L), ("attempted_at", TS), ("role", S), ("username", S), ("password", S),
     ),
 }
+# Attempts that were logged apart, with the same columns.
+SCHEMAS["followup_logins"] = SCHEMAS["login_attempts"]
 
 # The nine record tables that the integrity checks cover, in schema order.
 RECORD_TABLES = [

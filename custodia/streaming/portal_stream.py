@@ -125,7 +125,8 @@ def applier_batch(root: str, check, id_col: str, outcome_cols, new_rows, table_n
         spark = df.sparkSession
         if committed(spark, root, outputs, batch_id):
             return
-        checked = check(new_calls(df, root, "outcomes", batch_id)).persist()
+        calls = new_calls(df, root, "outcomes", batch_id).persist()
+        checked = check(calls).persist()
         base = _high_water(spark, root, start_max, batch_id)
         ok = F.col("reject_reason").isNull()
         numbered = (assign_dense_ids(checked.where(ok), "seq", id_col, base)
@@ -140,6 +141,7 @@ def applier_batch(root: str, check, id_col: str, outcome_cols, new_rows, table_n
         write_batch(mark, root, "high_water", batch_id)
         numbered.unpersist()
         checked.unpersist()
+        calls.unpersist()
 
     return run
 
