@@ -7,30 +7,39 @@ it stays the smallest.  Windows shorter than a passage can't hold one and are
 dropped, which leaves about one window in 23 shingles.
 
 If a passage of 50 words stands in two texts, its smallest shingle heads a
-window in both, for every hash function.  Windows with the same shingle are
-joined to the first document that has one.  Two documents that share at least
-two windows are then compared word for word: 50 words count as repeated when 8
-of 9 of their shingles stand in the other text, which is a Jaccard similarity of
-0.8 for stretches of equal length.  A short common line rarely heads two
-windows, so it seldom causes a comparison.
+window in both, for every hash function.  Where windows of two functions overlap
+by a passage, their two shingles make one key.  Documents with a common key form
+a group under the smallest id among them.  All documents of a group are compared
+with one another, since the first one may hold only a part of what the others
+share: 50 words count as repeated when 8 of 9 of their shingles stand in the
+other text, which is a Jaccard similarity of 0.8 for stretches of equal length.
+A short common line rarely heads two windows, so it seldom causes a comparison.
+
+Exact copies are represented by their smallest id before any group is made.
+Large groups are compared in blocks, each of which returns for a document only
+the ranges that add something, never all pairs.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodia.llm.words import SHINGLE_WORDS, mix, shingles, word_hashes
 from custodia.runtime import materialize, new_run_folder
 
-MIN_SHARED_WINDOWS = 2
 PASSAGE_WORDS = 50
 WINDOW = PASSAGE_WORDS - SHINGLE_WORDS + 1
+BLOCK = 256
+_CELLS_AT_ONCE = 1 << 22
+_FOUND = "id long, start_word int, end_word int, also_in long"
 _SEEDS = np.array([0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0, 0x082EFA98EC4E6C89], np.uint64)
 
 
@@ -67,21 +76,47 @@ def compact_windows(hashes: np.ndarray) -> list[tuple[int, int, int]]:
     return [(at, lo, last[at]) for at, lo in first.items() if last[at] - lo + 1 >= WINDOW]
 
 
-def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for docs in batches:
-        keys, owners = [], []
+        rows = []
         for doc, text in zip(docs["id"], docs["text"], strict=True):
             own = shingles(word_hashes(text))
-            for seed in _SEEDS if len(own) >= WINDOW else ():
+            if len(own) < WINDOW:
+                continue
+            heads = []
+            for seed in _SEEDS:
                 hashes = mix(own ^ seed)
-                heads = [at for at, _, _ in compact_windows(hashes)]
-                keys.append(hashes[heads].view(np.int64))
-                owners.append(np.full(len(heads), doc, np.int64))
-            if len(keys) > 20_000:
-                yield pd.DataFrame({"key": np.concatenate(keys), "id": np.concatenate(owners)})
-                keys, owners = [], []
+                heads.append(hashes[[at for at, _, _ in compact_windows(hashes)]])
+            rows.append((doc, len(own) + SHINGLE_WORDS - 1, xxhash.xxh3_128_digest(own.tobytes()),
+                         np.unique(np.concatenate(heads)).view(np.int64)))
+        yield pd.DataFrame(rows, columns=["id", "n_words", "digest", "heads"])
+
+
+def joined_windows(own: np.ndarray, live: np.ndarray) -> np.ndarray:
+    """A key for every two ``live`` shingles that are the smallest of one passage's length."""
+    least = np.stack([_sliding(mix(own ^ seed), WINDOW, np.minimum) for seed in _SEEDS])
+    least = least[:, np.concatenate([[True], (least[:, 1:] != least[:, :-1]).any(axis=0)])]
+    held = np.isin(least, live)
+    keys = [mix(least[i] ^ mix(least[j]))[held[i] & held[j]] for i, j in combinations(range(len(_SEEDS)), 2)]
+    return np.unique(np.concatenate(keys))
+
+
+def _join_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for docs in batches:
+        keys = [joined_windows(shingles(word_hashes(text)), np.asarray(live, np.int64).view(np.uint64))
+                for text, live in zip(docs["text"], docs["live"], strict=True)]
         if keys:
-            yield pd.DataFrame({"key": np.concatenate(keys), "id": np.concatenate(owners)})
+            yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64),
+                                "id": np.repeat(docs["id"].to_numpy(), [len(k) for k in keys])})
+
+
+def _ranges(starts: np.ndarray) -> list[tuple[int, int]]:
+    """Word ranges (start, end) that passages at these places cover; ranges that touch are one."""
+    if not len(starts):
+        return []
+    breaks = np.flatnonzero(np.diff(starts) > PASSAGE_WORDS)
+    lows, highs = np.concatenate([[0], breaks + 1]), np.concatenate([breaks, [len(starts) - 1]])
+    return [(int(starts[a]), int(starts[b]) + PASSAGE_WORDS) for a, b in zip(lows, highs, strict=True)]
 
 
 def repeated_ranges(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
@@ -94,12 +129,7 @@ def repeated_ranges(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]
     if np.array_equal(own, other):
         return [(0, len(own) + SHINGLE_WORDS - 1)]
     shared = np.concatenate([[0], np.cumsum(np.isin(own, other))])
-    starts = np.flatnonzero(9 * (shared[WINDOW:] - shared[:-WINDOW]) >= 8 * WINDOW)
-    if not len(starts):
-        return []
-    breaks = np.flatnonzero(np.diff(starts) > PASSAGE_WORDS)
-    lows, highs = np.concatenate([[0], breaks + 1]), np.concatenate([breaks, [len(starts) - 1]])
-    return [(int(starts[a]), int(starts[b]) + PASSAGE_WORDS) for a, b in zip(lows, highs, strict=True)]
+    return _ranges(np.flatnonzero(9 * (shared[WINDOW:] - shared[:-WINDOW]) >= 8 * WINDOW))
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -116,29 +146,101 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["id", "start_word", "end_word", "also_in"])
 
 
+def ranges_in_others(texts: list[np.ndarray], blocks: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """(text, start, end, other text) for the repeated ranges among several texts.
+
+    Texts are given as their shingles in order.  Others are tried in order, and
+    one is named only if it holds a passage that those before it don't.  If there
+    are two blocks, texts are compared with those of the other block only.
+    """
+    sets = [np.unique(t) for t in texts]
+    held, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(held, kind="stable")
+    held, owner = held[order], owner[order]
+    across, out = len(np.unique(blocks)) > 1, []
+    for i, own in enumerate(texts):
+        low = np.searchsorted(held, own)
+        n = np.searchsorted(held, own, "right") - low
+        place = np.repeat(np.arange(len(own)), n)
+        who = owner[np.arange(len(place)) + np.repeat(low - np.cumsum(n) + n, n)]
+        near = 9 * np.bincount(who, minlength=len(texts)) >= 8 * WINDOW
+        near &= (blocks != blocks[i]) if across else (np.arange(len(texts)) != i)
+        others, seen = np.flatnonzero(near), np.zeros(len(own) - WINDOW + 1, bool)
+        row = np.cumsum(near) - 1
+        place, who = place[near[who]], row[who[near[who]]]
+        step = max(1, _CELLS_AT_ONCE // len(own))
+        for first in range(0, len(others), step):
+            part = (who >= first) & (who < first + step)
+            shared = np.zeros((min(step, len(others) - first), len(own) + 1), np.int32)
+            shared[who[part] - first, place[part] + 1] = 1
+            np.cumsum(shared, axis=1, out=shared)
+            starts = 9 * (shared[:, WINDOW:] - shared[:, :-WINDOW]) >= 8 * WINDOW
+            while (adds := (starts & ~seen).any(axis=1)).any():
+                j = int(adds.argmax())
+                seen |= starts[j]
+                out += [(i, lo, hi, int(others[first + j])) for lo, hi in _ranges(np.flatnonzero(starts[j]))]
+    return out
+
+
+def _compare_block(block: pd.DataFrame) -> pd.DataFrame:
+    block = block.sort_values("id")
+    ids = block["id"].to_numpy()
+    found = ranges_in_others([shingles(word_hashes(t)) for t in block["text"]], block["own"].to_numpy())
+    return pd.DataFrame([(ids[i], lo, hi, ids[j]) for i, lo, hi, j in found],
+                        columns=["id", "start_word", "end_word", "also_in"])
+
+
+def _groups(keys: DataFrame) -> DataFrame:
+    """Distinct ``leader``, ``id``: documents that share a key with the key's smallest id."""
+    leaders = (keys.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
+               .where("last > leader").select("key", "leader"))
+    return keys.join(leaders, "key").where("id <> leader").select("leader", "id").distinct()
+
+
+def _among_followers(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Repeated ranges among the documents of each group besides its leader, in blocks."""
+    sizes = (pairs.groupBy("leader").agg(F.count("*").alias("n")).where("n > 1")
+             .select("leader", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("own")
+    across = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    members = pairs.join(sizes, "leader").select("leader", "id", own, "blocks").select("leader", "id", "own", across)
+    return (members.withColumn("a", F.least("own", "other")).withColumn("b", F.greatest("own", "other"))
+            .join(texts, "id").groupBy("leader", "a", "b").applyInPandas(_compare_block, _FOUND))
+
+
 def repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """One row per repeated passage of a document: id, ``start_word``, ``end_word``, ``also_in``.
 
     Words are counted from 0 and the end is exclusive.  ``also_in`` is the
-    smallest id of a document found to hold the passage.  Copies are all
-    compared with the same first document, never with one another.  Documents
+    smallest id of a document found to hold the passage.  Documents
     of fewer than 50 words, NULL texts and rows without an id have no passages;
     rows that repeat an id count once.  An empty table gives an empty result.
     Other columns are ignored.
     """
     folder = new_run_folder(spark, "passages")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna()
-    windows = materialize(spark, texts.mapInPandas(_windows, "key long, id long"), os.path.join(folder, "windows"))
-    leaders = (windows.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-               .where("last > leader").select("key", "leader"))
-    shared = (windows.join(leaders, "key").where("id <> leader").groupBy("leader", "id")
-              .agg(F.count("*").alias("n")).where(F.col("n") >= MIN_SHARED_WINDOWS))
-    pairs = materialize(spark, shared.select("leader", "id"), os.path.join(folder, "pairs"))
-    involved = pairs.select("id").union(pairs.select("leader")).distinct()
-    held = materialize(spark, texts.join(involved, "id").dropDuplicates(["id"]), os.path.join(folder, "texts"))
-    found = (pairs.join(held, "id")
-             .join(held.select(F.col("id").alias("leader"), F.col("text").alias("leader_text")), "leader")
-             .mapInPandas(_compare, "id long, start_word int, end_word int, also_in long"))
+    signed = materialize(spark, texts.mapInPandas(
+        _sign, "id long, n_words int, digest binary, heads array<long>"), os.path.join(folder, "signed"))
+    sets = signed.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    copies = (signed.select("digest", "id", "n_words").join(sets.where("last > first"), "digest")
+              .where("id <> first").select("id", "first", "n_words").distinct())
+    whole = copies.select("id", F.lit(0).alias("start_word"), F.col("n_words").alias("end_word"),
+                          F.col("first").alias("also_in"))
+    whole = whole.unionByName(copies.groupBy(F.col("first").alias("id"), F.col("n_words").alias("end_word"))
+                              .agg(F.min("id").alias("also_in")).withColumn("start_word", F.lit(0)))
+
+    heads = (signed.join(sets.select("digest", F.col("first").alias("id")), ["digest", "id"])
+             .select("id", F.explode("heads").alias("head")))
+    shared = heads.groupBy("head").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("head")
+    live = heads.join(shared, "head").groupBy("id").agg(F.collect_set("head").alias("live")).where("size(live) > 1")
+    held = materialize(spark, texts.join(live, "id").dropDuplicates(["id"]), os.path.join(folder, "texts"))
+    keys = materialize(spark, held.mapInPandas(_join_windows, "key long, id long"), os.path.join(folder, "keys"))
+    pairs = materialize(spark, _groups(keys), os.path.join(folder, "pairs"))
+    held = held.select("id", "text")
+    with_leaders = (pairs.join(held, "id")
+                    .join(held.select(F.col("id").alias("leader"), F.col("text").alias("leader_text")), "leader")
+                    .mapInPandas(_compare, _FOUND))
+    found = with_leaders.unionByName(_among_followers(pairs, held)).unionByName(whole)
     return (found.groupBy("id", "start_word", "end_word").agg(F.min("also_in").alias("also_in"))
             .withColumnRenamed("id", id_col))
