@@ -29,7 +29,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id."""
-    return _kept(docs, near_dedup.near_duplicates(spark, docs))
+    return _kept(docs, near_dedup.near_duplicates(spark, docs, min_percent=80))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's near-duplicate component, and whether it is the one to keep."""
-    return near_dedup.near_duplicates(spark, read_corpus(spark, root, "documents"))
+    return near_dedup.near_duplicates(spark, read_corpus(spark, root, "documents"), min_percent=85)
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """Near-duplicate documents by MinHash with tensored banding.
 
-Two texts are linked when 100 * intersection >= 85 * union of their sets of
-five-word shingles.  A document belongs to the component of all documents that
+Two texts are linked when 100 * intersection >= min_percent * union of their sets
+of five-word shingles.  A document belongs to the component of all documents that
 it reaches over links.
 
 * **Table keys.**  Every set gets two small collections of 12 hashes, each
   made of 3 minhashes.  A table key combines one hash of either collection, so
   24 hashes (72 minhashes) serve 144 tables that would need 864 minhashes of
-  their own.  A pair exactly at the threshold shares no key with probability
-  2e-5.
+  their own.  A pair with a similarity of 85 percent shares no key with
+  probability 2e-5, one of 80 percent with 4e-4.
 * **Exact copies** have equal sets.  They are represented by their smallest id
   before any key is made, so a huge group of copies costs one row.
 * **Verification.**  The smallest document of a key leads it, and all others
@@ -33,7 +33,6 @@ from custodia.llm.components import connected_components
 from custodia.llm.words import shingle_set
 from custodia.runtime import materialize, new_run_folder
 
-MIN_PERCENT = 85
 COLLECTION = 12
 MINHASHES = 3
 BLOCK = 256
@@ -67,27 +66,27 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["id", "n_shingles", "digest", "left", "right"])
 
 
-def linked(a: np.ndarray, b: np.ndarray) -> bool:
+def linked(a: np.ndarray, b: np.ndarray, min_percent: int) -> bool:
     """Whether two sorted shingle sets reach the threshold."""
     small, large = sorted((len(a), len(b)))
-    if not small or 100 * small < MIN_PERCENT * large:
+    if not small or 100 * small < min_percent * large:
         return False
     both = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * both >= MIN_PERCENT * (len(a) + len(b) - both)
+    return 100 * both >= min_percent * (len(a) + len(b) - both)
 
 
-def _check_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _check_leaders(batches: Iterator[pd.DataFrame], min_percent: int) -> Iterator[pd.DataFrame]:
     leader, leader_set = None, None
     for pairs in batches:
         hits = []
         for who, text, other in zip(pairs["leader"], pairs["leader_text"], pairs["text"], strict=True):
             if who != leader:
                 leader, leader_set = who, shingle_set(text)
-            hits.append(linked(leader_set, shingle_set(other)))
+            hits.append(linked(leader_set, shingle_set(other), min_percent))
         yield pairs[["leader", "id"]].assign(is_linked=hits)
 
 
-def spanning_links(rows: list[np.ndarray], columns: list[np.ndarray]) -> list[tuple[int, int]]:
+def spanning_links(rows: list[np.ndarray], columns: list[np.ndarray], min_percent: int) -> list[tuple[int, int]]:
     """Links between two lists of shingle sets that connect what all their links connect."""
     held, where = np.unique(np.concatenate(rows + columns), return_inverse=True)
     times = np.bincount(where, minlength=len(held))
@@ -104,7 +103,7 @@ def spanning_links(rows: list[np.ndarray], columns: list[np.ndarray]) -> list[tu
         m[owner[lo:hi], where[lo:hi] - low] = 1
         both += m[:len(rows)] @ m[len(rows):].T
     n, k = (np.array([len(s) for s in side]) for side in (rows, columns))
-    found = np.argwhere(100 * both >= MIN_PERCENT * (n[:, None] + k[None, :] - both))
+    found = np.argwhere(100 * both >= min_percent * (n[:, None] + k[None, :] - both))
     parent = list(range(len(rows) + len(columns)))
 
     def top(x: int) -> int:
@@ -121,11 +120,12 @@ def spanning_links(rows: list[np.ndarray], columns: list[np.ndarray]) -> list[tu
     return out
 
 
-def _check_block(block: pd.DataFrame) -> pd.DataFrame:
+def _check_block(block: pd.DataFrame, min_percent: int) -> pd.DataFrame:
     rest, all_ = (block[block["in_rest"] == side] for side in (True, False))
     if rest.empty or all_.empty:
         return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-    found = spanning_links([shingle_set(t) for t in rest["text"]], [shingle_set(t) for t in all_["text"]])
+    found = spanning_links([shingle_set(t) for t in rest["text"]], [shingle_set(t) for t in all_["text"]],
+                           min_percent)
     ids, others = rest["id"].to_numpy(), all_["id"].to_numpy()
     return pd.DataFrame([(ids[i], others[j]) for i, j in found if ids[i] != others[j]],
                         columns=["a", "b"], dtype="int64")
@@ -147,14 +147,15 @@ def _clusters(signed: DataFrame) -> DataFrame:
             .where("id <> leader").select("leader", "id").distinct())
 
 
-def _links(spark: SparkSession, texts: DataFrame, clusters: DataFrame, folder: str) -> DataFrame:
+def _links(spark: SparkSession, texts: DataFrame, clusters: DataFrame, folder: str,
+           min_percent: int) -> DataFrame:
     """Links that connect all documents of each cluster that are connected in truth."""
     involved = clusters.select("id").union(clusters.select("leader")).distinct()
     texts = materialize(spark, texts.join(involved, "id").dropDuplicates(["id"]), os.path.join(folder, "texts"))
     leader_texts = texts.select(F.col("id").alias("leader"), F.col("text").alias("leader_text"))
     checked = materialize(
         spark, clusters.join(texts, "id").join(leader_texts, "leader")
-        .mapInPandas(_check_leaders, "leader long, id long, is_linked boolean"),
+        .mapInPandas(lambda pairs: _check_leaders(pairs, min_percent), "leader long, id long, is_linked boolean"),
         os.path.join(folder, "checked"))
 
     sizes = (checked.groupBy("leader")
@@ -173,17 +174,18 @@ def _links(spark: SparkSession, texts: DataFrame, clusters: DataFrame, folder: s
     blocks = side(member.where(~F.col("is_linked")), "rest", "all", True).unionByName(
         side(member, "all", "rest", False))
     rest_links = (blocks.join(texts, "id").groupBy("leader", "rest", "all")
-                  .applyInPandas(_check_block, "a long, b long"))
+                  .applyInPandas(lambda block: _check_block(block, min_percent), "a long, b long"))
     return (checked.where("is_linked").select(F.col("leader").alias("a"), F.col("id").alias("b"))
             .unionByName(rest_links))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
+                    text_col: str = "text", min_percent: int = 85) -> DataFrame:
     """One row per row of ``docs``: id, ``n_shingles``, ``component_id``, ``kept``.
 
     ``component_id`` is the smallest id reachable over links, and ``kept`` marks
-    the row that has it.  A NULL or blank text has no shingles and is linked
+    the row that has it.  Texts are linked from a similarity of ``min_percent``
+    on.  A NULL or blank text has no shingles and is linked
     with nothing.  A row without an id is linked with nothing either: its
     component is NULL and it is kept.  Repeated rows give repeated results; of
     rows with one id and different texts, one text is compared.
@@ -198,7 +200,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
             .agg(F.min("id").alias("id")))
     distinct_sets = signed.join(sets, ["digest", "id"]).dropDuplicates(["id"])
     clusters = materialize(spark, _clusters(distinct_sets), os.path.join(folder, "clusters"))
-    found = connected_components(spark, _links(spark, texts, clusters, folder))
+    found = connected_components(spark, _links(spark, texts, clusters, folder, min_percent))
     of_set = (sets.withColumnRenamed("id", "node").join(found, "node", "left")
               .select("digest", F.coalesce("component", "node").alias("component")))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
