@@ -32,6 +32,28 @@ def _from_run(characters: str, rest: str) -> str:
     return rf"(?:(?<![{characters}])|\G)[{characters}]++{rest}"
 
 
+#: Country codes of IBANs by the length that each country prescribes.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV", 22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC",
+    33: "RU"}
+
+
+def _iban_pattern() -> str:
+    """IBANs in groups of four, as long as their country says, so that a word behind one isn't taken for its end.
+
+    Other country codes may have any length.
+    """
+    known = [rf"(?:{codes})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{n // 4 - 1}}}"
+             + (rf"\x20?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+             for n, codes in _IBAN_COUNTRIES.items()]
+    other = (rf"(?!{'|'.join(_IBAN_COUNTRIES.values())})[A-Z]{{2}}[0-9]{{2}}"
+             r"(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?")
+    return rf"\b(?:{'|'.join([*known, other])})\b"
+
+
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _DIGITS = r"[^0-9]+"
 
@@ -85,8 +107,8 @@ KINDS = (
          lambda m: m.rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$")),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", r"[0-9](?:[\x20-]?[0-9]){11}", _is_card),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", _is_phone),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b", r"[A-Z]{2}[0-9]{2}",
-         _is_iban, 0.8, "iban|account|konto|compte|cuenta"),
+    Kind("iban", _iban_pattern(), r"[A-Z]{2}[0-9]{2}", _is_iban, 0.8,
+         "iban|account|konto|compte|cuenta"),
     Kind("id_number", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", r"[0-9]-[0-9]{2}-[0-9]", None, 0.2,
          "ssn|social security|passport|identity|ausweis"),
 )
