@@ -3,8 +3,9 @@
 Three rules always count: ``assign`` (a password, secret, token or API key that
 is given a value), ``access`` (access key ids) and ``hex`` (long hexadecimal
 strings).  Every other long run of key characters is a candidate.  A
-convolutional network reads it with its surroundings and adds it as ``model``
-if its calibrated probability passes the threshold.
+convolutional network reads it with its surroundings, long ones in overlapping
+windows, and adds it as ``model`` if the highest calibrated probability passes
+the threshold.
 
 The network is trained on findings of the rules (secrets) and other candidates
 (not secrets) in at most MAX_TRAINING_DOCS documents.  Half of the time it sees
@@ -18,6 +19,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -57,7 +59,7 @@ def candidates(text: str, known: list[Span]) -> list[tuple[int, int]]:
 
 
 def window(text: str, start: int, end: int) -> np.ndarray:
-    """Codes of a candidate's first characters and of those around it; 0 where there are none."""
+    """Codes of the first INSIDE characters and of those around them; 0 where there are none."""
     parts = ((text[max(0, start - BEFORE):start], BEFORE, True), (text[start:min(end, start + INSIDE)], INSIDE, False),
              (text[end:end + AFTER], AFTER, False))
     codes = []
@@ -67,6 +69,12 @@ def window(text: str, start: int, end: int) -> np.ndarray:
     return np.array(codes, dtype=np.int64)
 
 
+def windows(text: str, start: int, end: int) -> list[np.ndarray]:
+    """Windows over a whole candidate, each half a window after the one before; the last one ends with it."""
+    last = max(start, end - INSIDE)
+    return [window(text, at, min(end, at + INSIDE)) for at in [*range(start, last, INSIDE // 2), last]]
+
+
 @dataclass
 class CharacterNetwork:
     """One convolution over characters, the maximum of each filter, and a logistic output."""
@@ -155,8 +163,8 @@ def _examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             known = rule_spans(text)
             values = [m.span(2) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
             values += [(s, e) for s, k, e in known if k and not any(a < e and s < b for a, b in values)]
-            rows += [(1, window(text, *v)) for v in values]
-            rows += [(0, window(text, *c)) for c in candidates(text, known)]
+            rows += [(1, w) for v in values for w in windows(text, *v)]
+            rows += [(0, w) for c in candidates(text, known) for w in windows(text, *c)]
         yield pd.DataFrame(rows, columns=["label", "codes"])
 
 
@@ -177,13 +185,13 @@ def find_spans(text: str, net: CharacterNetwork | None) -> list[Span]:
     """All spans of a text, by start and then by kind."""
     spans = rule_spans(text)
     others = candidates(text, spans) if net else []
-    for at in range(0, len(others), 512):
-        part = others[at:at + 512]
-        x = np.stack([window(text, *c) for c in part])
+    found, parts = set(), ((c, w) for c in others for w in windows(text, *c))
+    while part := list(islice(parts, 512)):
+        x = np.stack([w for _, w in part])
         # Surroundings of a new kind must not hide what looks like a key by itself.
         p = np.maximum(net.probability(x), net.probability(alone(x)))
-        spans += [(s, 3, e) for (s, e), x in zip(part, p, strict=True) if x >= net.threshold]
-    return sorted(spans)
+        found |= {(s, 3, e) for ((s, e), _), x in zip(part, p, strict=True) if x >= net.threshold}
+    return sorted([*spans, *found])
 
 
 def _joined(spans: list[Span]) -> str:
