@@ -7,8 +7,9 @@ convolutional network reads it with its surroundings, long ones in overlapping
 windows, and adds it as ``model`` if the highest calibrated probability passes
 the threshold.
 
-The network is trained on findings of the rules (secrets) and other candidates
-(not secrets) in at most MAX_TRAINING_DOCS documents.  Half of the time it sees
+The network is trained on findings of the rules (secrets) and on host names,
+paths and plain numbers (not secrets) in at most MAX_TRAINING_DOCS documents.
+Other candidates may be keys of a format without a rule, so they teach nothing.  Half of the time it sees
 a candidate without its surroundings, so that it learns what keys look like and
 not only what stands before them.
 """
@@ -38,6 +39,9 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]{16,}")
 
+_SEPARATOR = re.compile(r"[+/_=.-]+")
+_PLAIN = re.compile(r"[0-9]*|v[0-9]{1,3}|(?:[A-Z]?[a-z]{1,15}|[A-Z]{1,15})|[a-z]{3,15}[0-9]{1,3}")
+
 Span = tuple[int, int, int]
 
 
@@ -58,6 +62,11 @@ def candidates(text: str, known: list[Span]) -> list[tuple[int, int]]:
     return out
 
 
+def harmless(candidate: str) -> bool:
+    """Whether a candidate consists of words and plain numbers, like host names and paths."""
+    return all(map(_PLAIN.fullmatch, _SEPARATOR.split(candidate)))
+
+
 def window(text: str, start: int, end: int) -> np.ndarray:
     """Codes of the first INSIDE characters and of those around them; 0 where there are none."""
     parts = ((text[max(0, start - BEFORE):start], BEFORE, True), (text[start:min(end, start + INSIDE)], INSIDE, False),
@@ -164,7 +173,7 @@ def _examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             values = [m.span(2) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
             values += [(s, e) for s, k, e in known if k and not any(a < e and s < b for a, b in values)]
             rows += [(1, w) for v in values for w in windows(text, *v)]
-            rows += [(0, w) for c in candidates(text, known) for w in windows(text, *c)]
+            rows += [(0, w) for s, e in candidates(text, known) if harmless(text[s:e]) for w in windows(text, s, e)]
         yield pd.DataFrame(rows, columns=["label", "codes"])
 
 
