@@ -54,12 +54,14 @@ def rule_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str, known: list[Span]) -> list[tuple[int, int]]:
-    """Long runs of key characters with a digit that touch no known span."""
-    out = []
-    for m in _CANDIDATE.finditer(text):
-        if any(c.isdigit() for c in m[0]) and not any(s < m.end() and m.start() < e for s, _, e in known):
-            out.append(m.span())
-    return out
+    """Long runs of key characters with a digit, without the known spans (sorted by start) in them."""
+    free, at = [], 0
+    for start, _, end in known:
+        free.append((at, start))
+        at = max(at, end)
+    free.append((at, len(text)))
+    runs = (m.span() for lo, hi in free if hi > lo for m in _CANDIDATE.finditer(text, lo, hi))
+    return [(s, e) for s, e in runs if any(c.isdigit() for c in text[s:e])]
 
 
 def harmless(candidate: str) -> bool:
