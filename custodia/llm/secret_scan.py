@@ -97,6 +97,7 @@ class CharacterNetwork:
     scale: float = 1.0
     shift: float = 0.0
     threshold: float = 0.5
+    precision: float | None = None
 
     def _filters(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         steps = x.shape[1] - WIDTH + 1
@@ -137,8 +138,8 @@ def train(x: np.ndarray, y: np.ndarray, seed: int = 7) -> CharacterNetwork | Non
     """Train on three quarters of the windows, calibrate and set the threshold on the rest.
 
     The threshold is the highest that still finds MIN_RECALL of the held-out
-    secrets, with and without surroundings, but at least one half.  Returns None without both kinds of
-    examples, or with too few to hold some out.
+    secrets, with and without surroundings; ``precision`` is what it gives there.
+    Returns None without both kinds of examples, or with too few to hold some out.
     """
     if min(y.sum(), (1 - y).sum()) < 4:
         return None
@@ -163,7 +164,9 @@ def train(x: np.ndarray, y: np.ndarray, seed: int = 7) -> CharacterNetwork | Non
         error = 1 / (1 + np.exp(-np.clip(net.scale * score + net.shift, -30, 30))) - truth
         net.scale -= 0.1 * (error * score).mean()
         net.shift -= 0.1 * error.mean()
-    net.threshold = max(0.5, float(np.quantile(net.probability(x)[truth == 1], 1 - MIN_RECALL)))
+    p = net.probability(x)
+    net.threshold = float(np.quantile(p[truth == 1], 1 - MIN_RECALL, method="lower"))
+    net.precision = float(truth[p >= net.threshold].mean())
     return net
 
 
