@@ -24,9 +24,13 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 WINDOW = 8
 #: Texts shorter than this have too few characters or words for a comparison.
-MIN_CHARS_COMPARED = 500
+MIN_CHARS_COMPARED = 100
 MIN_WORDS_COMPARED = 100
 MAX_CHARACTER_DISTANCE = 0.2
+#: Chance alone moves the six shares of n characters by about the root of 0.9 / n.  Texts below this length are
+#: allowed that much more.
+SHORT_CHARS = 500
+CHANCE = 0.9
 MAX_WORD_DISTANCE = 0.24
 
 #: Characters outside a class, which are cut away to count those inside.
@@ -157,7 +161,9 @@ def judge_quality(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
                           jensen_shannon(F.col("characters"), F.col("usual_characters")))
     by_word = F.when(F.col("n_words") >= MIN_WORDS_COMPARED,
                      jensen_shannon(F.col("common_words"), F.col("usual_common_words")))
-    near = (F.coalesce(F.col("character_distance"), F.lit(0.0)) <= MAX_CHARACTER_DISTANCE) & (
+    chance = F.when(F.col("n_chars") < SHORT_CHARS,
+                    F.sqrt(F.lit(CHANCE) / F.greatest(F.col("n_chars"), F.lit(1)))).otherwise(0.0)
+    near = (F.coalesce(F.col("character_distance"), F.lit(0.0)) <= F.lit(MAX_CHARACTER_DISTANCE) + chance) & (
         F.coalesce(F.col("word_distance"), F.lit(0.0)) <= MAX_WORD_DISTANCE)
     return (compared.withColumn("character_distance", by_character).withColumn("word_distance", by_word)
             .select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines",
