@@ -6,11 +6,26 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custodia.llm import byte_bpe, mixing, near_dedup, passages, personal_data, quality, secret_scan, toxicity, warc
+from custodia.llm import (
+    alignment,
+    byte_bpe,
+    lexical_search,
+    mixing,
+    near_dedup,
+    passages,
+    personal_data,
+    quality,
+    secret_scan,
+    sentence_pieces,
+    toxicity,
+    warc,
+)
 from custodia.runtime import new_run_folder
 
 CAPTURE_DATE = "2026-01-01T00:00:00Z"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+ENGLISH_RANK_FILE = "byte_bpe_50k.tiktoken"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -51,6 +66,11 @@ def default_ranks(folder: str | None = None) -> bytes:
     return byte_bpe.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def default_pieces(folder: str | None = None) -> bytes:
+    """The sentencepiece model in ``folder``, by default that of TOKENIZER_DIR."""
+    return sentence_pieces.read_model(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_FILE))
+
+
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     return byte_bpe.round_trip(read_corpus(spark, root, "documents"), default_ranks())
@@ -71,3 +91,21 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data.find_personal_data(read_corpus(spark, root, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary align in every document."""
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], ENGLISH_RANK_FILE))
+    return alignment.link_statistics(spark, read_corpus(spark, root, "documents"), ranks, default_pieces(),
+                                     new_run_folder(spark, "alignment"))
+
+
+def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's sentencepiece ids and of the text they decode to."""
+    return sentence_pieces.round_trip(read_corpus(spark, root, "documents"), default_pieces())
+
+
+def best_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(spark, read_corpus(spark, root, "documents"),
+                                         read_corpus(spark, root, "benchmark"), new_run_folder(spark, "search"))
