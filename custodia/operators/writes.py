@@ -71,16 +71,16 @@ def _last_per_key(outcomes: DataFrame, keys: list[str], accepted: Column) -> Dat
             .withColumn("final", _known("final")))
 
 
-def number_accepted(checked: DataFrame, id_col: str, base: int) -> DataFrame:
+def number_accepted(checked: DataFrame, id_col: str, base: int, first_by: str | None = None) -> DataFrame:
     """Give accepted calls (NULL ``reject_reason``) ids base+1, base+2, ... in seq order.
 
-    Rejected calls get a NULL id.  ``checked`` is read several times (count,
+    With ``first_by``, ids follow that column first.  Rejected calls get a NULL id.  ``checked`` is read several times (count,
     quantiles, numbering), so pass a materialized frame.
     """
     ok = F.col("reject_reason").isNull()
     acc = checked.where(ok)
     rest = checked.where(~ok).withColumn(id_col, F.lit(None).cast("bigint"))
-    return assign_dense_ids(acc, "seq", id_col, base).unionByName(rest)
+    return assign_dense_ids(acc, "seq", id_col, base, first_by=first_by).unionByName(rest)
 
 
 def rejected(outcomes: DataFrame) -> DataFrame:
@@ -132,8 +132,11 @@ def grade_entry_outcomes(numbered: DataFrame) -> DataFrame:
                            "reject_reason", "grade_id")
 
 
-def new_grade_rows(numbered: DataFrame, key: bytes | str) -> DataFrame:
-    """Unpublished grade rows of the accepted entries, student id copy and value encrypted."""
+def new_grade_rows(numbered: DataFrame, key: bytes | str, *kept: str) -> DataFrame:
+    """Unpublished grade rows of the accepted entries, student id copy and value encrypted.
+
+    Columns of ``numbered`` named in ``kept`` follow those of the table.
+    """
     return numbered.where(F.col("reject_reason").isNull()).select(
         "grade_id",
         crypto.encrypt(F.col("student_id"), key).alias("student_id_enc"),
@@ -142,6 +145,7 @@ def new_grade_rows(numbered: DataFrame, key: bytes | str) -> DataFrame:
         F.lit(False).alias("is_published"),
         F.col("stamp").alias("date_entered"),
         F.lit(None).cast("timestamp_ntz").alias("published_date"),
+        *kept,
     )
 
 
@@ -234,12 +238,13 @@ def attendance_outcomes(numbered: DataFrame) -> DataFrame:
                            "reject_reason", "attendance_id")
 
 
-def new_attendance_rows(numbered: DataFrame) -> DataFrame:
-    """Attendance rows of the accepted calls, recorded by the calling account."""
+def new_attendance_rows(numbered: DataFrame, *kept: str) -> DataFrame:
+    """Attendance rows of the accepted calls, recorded by the calling account, and the columns ``kept``."""
     return numbered.where(F.col("reject_reason").isNull()).select(
         "attendance_id", "student_id", "course_id", "status",
         F.col("stamp").alias("date_recorded"),
         F.col("actor_user_id").alias("recorded_by_user_id"),
+        *kept,
     )
 
 
@@ -283,11 +288,11 @@ def role_request_outcomes(numbered: DataFrame) -> DataFrame:
                            "reject_reason", "request_id")
 
 
-def new_request_rows(numbered: DataFrame) -> DataFrame:
-    """Pending role_requests rows of the accepted requests."""
+def new_request_rows(numbered: DataFrame, *kept: str) -> DataFrame:
+    """Pending role_requests rows of the accepted requests, and the columns ``kept``."""
     return numbered.where(F.col("reject_reason").isNull()).select(
         "request_id", "user_id", "current_role", "requested_role", "reason",
-        F.lit("Pending").alias("status"), F.col("stamp").alias("request_date"))
+        F.lit("Pending").alias("status"), F.col("stamp").alias("request_date"), *kept)
 
 
 def decide_role_requests(log: DataFrame, users: DataFrame, grants: DataFrame,

@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 
 from custodia.errors import MissingKey
 from custodia.functions import crypto
-from custodia.operators import accounts, aggregates, constrained_load, disclosures, display, integrity, reads, reviews
-from custodia.operators import writes
+from custodia.operators import accounts, aggregates, constrained_load, disclosures, display, integrity, purge, reads
+from custodia.operators import reviews, writes
 from custodia.operators.ids import assign_dense_ids, max_id
 from custodia.operators import policy
+from custodia.plans import daily_load
 from custodia.runtime import materialize, new_run_folder
 from custodia.schemas import RECORD_TABLES
 from custodia.sources import portal_log
@@ -392,6 +393,12 @@ def cascade_delete(spark: SparkSession, root: str, targets: DataFrame | None = N
     return result
 
 
+def purge_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Carry out the ordered deletions of courses, accounts, students and instructors."""
+    t = _t(spark, root)
+    return purge.purge(spark, _record_tables(t), t.removal_orders, out or new_run_folder(spark, "purge_records"))
+
+
 # ---------------------------------------------------------------- loads and ids
 
 def load_with_defaults(spark: SparkSession, root: str, load_time: dt.datetime = AS_OF,
@@ -553,6 +560,19 @@ def reclassify_students(spark: SparkSession, root: str, out: str | None = None)
     return latest
 
 
+def load_daily_entries(spark: SparkSession, root: str, live: str | None = None) -> DataFrame:
+    """Append the accepted entries of every day that isn't loaded yet to the live tables in ``live``.
+
+    Without a folder, new live tables are started from the exported ones.
+    """
+    t = _t(spark, root)
+    if live is None:
+        live = os.path.join(new_run_folder(spark, "load_daily_entries"), "live")
+        daily_load.start_live_tables(t, live)
+    daily_load.load_days(t, live, table_key(spark))
+    return daily_load.live_rows(spark, live)
+
+
 # ---------------------------------------------------------------- whole-log jobs
 
 def rejection_summary(spark: SparkSession, root: str) -> DataFrame:

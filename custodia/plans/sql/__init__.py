@@ -16,6 +16,7 @@ def reference_sql() -> dict[str, str]:
     """Every statement in this folder, by job name, plus those composed from them."""
     out = {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
     out["rejection_summary"] = rejection_summary_sql(out)
+    out["load_daily_entries"] = daily_entries_sql(out)
     return out
 
 
@@ -58,3 +59,19 @@ def rejection_summary_sql(statements: dict[str, str]) -> str:
     body = "\nUNION ALL\n".join(parts)
     return ("SELECT operation, coalesce(reject_reason, 'ACCEPTED') AS outcome, "
             f"count(*) AS commands FROM (\n{body}\n) o GROUP BY ALL")
+
+
+def daily_entries_sql(statements: dict[str, str]) -> str:
+    """The live tables after all days, from the statements of the three jobs that add rows."""
+    parts = []
+    for table, key, name in (("grades", "grade_id", "insert_grades"),
+                             ("attendance", "attendance_id", "record_attendance"),
+                             ("role_requests", "request_id", "submit_role_requests")):
+        parts.append(f"""
+SELECT '{table}' AS table_name, {key} AS row_id, NULL::BIGINT AS seq, NULL::DATE AS loaded_on FROM {table}
+UNION ALL
+SELECT '{table}', (SELECT coalesce(max({key}), 0) FROM {table}) + row_number() OVER (ORDER BY day, seq), seq, day
+FROM ({statements[name]}) accepted JOIN (
+    SELECT DISTINCT seq, CAST(received_at AS DATE) AS day FROM portal_requests) days USING (seq)
+WHERE reject_reason IS NULL""")
+    return "\nUNION ALL\n".join(parts)

@@ -70,6 +70,9 @@ SCHEMAS: dict[str, StructType] = {
         ("reason", S), ("status", S), ("request_date", TS),
     ),
     "proc_grants": _schema(("role", S), ("operation", S)),
+    "removal_orders": _schema(
+        ("order_id", L), ("course_id", L), ("user_id", L), ("student_id", L), ("instructor_id", L),
+    ),
     "portal_requests": _schema(
         ("seq", L), ("submitted_at", TS), ("received_at", TS), ("actor_user_id", L),
         ("operation", S), ("body", S),
@@ -78,7 +81,8 @@ SCHEMAS: dict[str, StructType] = {
         ("attempt_id", L), ("attempted_at", TS), ("role", S), ("username", S), ("password", S),
     ),
 }
-# Attempts that were logged apart, with the same columns.
+# Calls and attempts that were logged apart, with the same columns.
+SCHEMAS["followup_requests"] = SCHEMAS["portal_requests"]
 SCHEMAS["followup_logins"] = SCHEMAS["login_attempts"]
 
 # The nine record tables that the integrity checks cover, in schema order.
