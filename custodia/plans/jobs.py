@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 
 from custodia.errors import MissingKey
 from custodia.functions import crypto
-from custodia.operators import accounts, aggregates, constrained_load, disclosures, display, integrity, purge, reads
-from custodia.operators import reviews, writes
+from custodia.operators import accounts, aggregates, constrained_load, disclosures, display, integrity, past_reads
+from custodia.operators import purge, reads, reviews, rotation, writes
 from custodia.operators.ids import assign_dense_ids, max_id
 from custodia.operators import policy
-from custodia.plans import daily_load
+from custodia.plans import daily_load, keyed_updates
 from custodia.runtime import materialize, new_run_folder
 from custodia.schemas import RECORD_TABLES
 from custodia.sources import portal_log
@@ -311,6 +311,22 @@ def rotate_key(spark: SparkSession, root: str, new_key: str | bytes = ROTATION_K
             .select("grade_id", "student_id_enc", "grade_enc", "unreadable"))
 
 
+def resume_key_rotation(spark: SparkSession, grades: DataFrame, new_key: str | bytes = ROTATION_KEY_HEX,
+                        out: str | None = None) -> DataFrame:
+    """Finish a rotation of the grades that stopped halfway.
+
+    Writes the table with every readable cell under ``new_key``, in subfolders
+    by the columns that no key fits (mostly none), so that those cells are
+    listed apart.  Returns every grade as it reads before any change, and the
+    key it was found under.
+    """
+    old, new = table_key(spark), crypto.key_bytes(new_key)
+    out = out or new_run_folder(spark, "resume_key_rotation")
+    (rotation.finish_rotation(grades, old, new).write.partitionBy("unreadable")
+     .parquet(os.path.join(out, "grades")))
+    return rotation.readable_grades(grades, {rotation.NEW: new, rotation.OLD: old})
+
+
 # ---------------------------------------------------------------- integrity
 
 def check_row_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -573,6 +589,17 @@ def load_daily_entries(spark: SparkSession, root: str, live: str | None = None)
     return daily_load.live_rows(spark, live)
 
 
+def update_touched_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the last day's changes to keyed tables and show which parts had to be rewritten."""
+    t = _t(spark, root)
+    out = new_run_folder(spark, "update_touched_parts")
+    folder = os.path.join(out, "tables")
+    keyed_updates.create_keyed_tables(t, folder)
+    rewritten = keyed_updates.apply_changes(spark, t.followup_requests, t.proc_grants, folder,
+                                            os.path.join(out, "work"))
+    return keyed_updates.part_states(spark, folder, rewritten)
+
+
 # ---------------------------------------------------------------- whole-log jobs
 
 def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -592,6 +619,13 @@ def governed_extract(spark: SparkSession, root: str, who: int) -> DataFrame:
     return replay.governed_extract(spark, root, who, table_key(spark))
 
 
+def grades_as_seen(spark: SparkSession, root: str) -> DataFrame:
+    """For every grade read of a student, the grades that were published at that moment."""
+    t = _t(spark, root)
+    log = t.portal_requests.where(F.col("operation").isin("view_grades", "set_grade_published"))
+    return past_reads.grades_as_seen(log, t.user_accounts, t.proc_grants, t.grades, table_key(spark))
+
+
 # ---------------------------------------------------------------- review audits
 
 def attendance_without_enrollment(spark: SparkSession, root: str) -> DataFrame:
