@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from custodia.errors import AccessDenied
 from custodia.operators import reads, writes
 from custodia.operators.history import SINCE, versions
 from custodia.operators.policy import lookup_principal, require
+from custodia.operators.role_changes import settle_roles
 from custodia.runtime import materialize, new_run_folder
 from custodia.schemas import WRITE_OPERATIONS
 from custodia.sources.portal_log import distinct_calls
@@ -65,41 +65,6 @@ def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("commands")))
 
 
-def _settle_roles(spark: SparkSession, t: Tables, log: DataFrame,
-                  folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Role requests, their decisions, and the accounts with the roles that follow from them.
-
-    Who may ask or decide depends on roles that earlier decisions gave.  The
-    calls are therefore checked again with the roles found last, until these
-    stay the same.  A call depends on earlier calls only, so every pass settles
-    at least the next promotion that others depend on, and the end result is the
-    one of a call-by-call replay.  The number of passes follows the longest
-    chain of such promotions, not the number of calls.
-    """
-    changes = spark.createDataFrame([], "seq long, user_id long, role string")
-    for n in count():
-        def save(name: str, df: DataFrame) -> DataFrame:
-            return materialize(spark, df, os.path.join(folder, f"roles-{n}", name))
-
-        users = save("accounts", versions(t.user_accounts, "user_id", "role", changes))
-        checked = save("checked", writes.check_role_requests(log, users, t.proc_grants))
-        asked = save("requests", writes.number_role_requests(checked, t.role_requests))
-        opened = asked.where(F.col("reject_reason").isNull()).select(
-            "request_id", "user_id", "requested_role", F.lit("Pending").alias("status"),
-            F.col("seq").alias(SINCE))
-        requests = opened.unionByName(
-            t.role_requests.select("request_id", "user_id", "requested_role", "status"),
-            allowMissingColumns=True)
-        decided = save("decisions", writes.decide_role_requests(log, users, t.proc_grants, requests))
-        found = decided.where(F.col("user_id").isNotNull()).select(
-            "seq", "user_id", F.col("new_role").alias("role"))
-        differing = (found.unionByName(changes).groupBy("seq", "user_id", "role").count()
-                     .where(F.col("count") != 2))
-        if differing.isEmpty():
-            return asked, decided, users
-        changes = found
-
-
 def replay_request_log(spark: SparkSession, root: str, key: bytes,
                        out: str | None = None) -> DataFrame:
     """Replay all write calls in call order; write the resulting tables and all outcomes.
@@ -118,7 +83,7 @@ def replay_request_log(spark: SparkSession, root: str, key: bytes,
     def save(name: str, df: DataFrame) -> DataFrame:
         return materialize(spark, df, os.path.join(steps, name))
 
-    asked, decided, users = _settle_roles(spark, t, log, steps)
+    asked, decided, users = settle_roles(spark, t.user_accounts, t.role_requests, g, log, steps)
 
     levels = save("levels", writes.check_reclassifications(log, t.student))
     new_levels = levels.where(F.col("reject_reason").isNull())

@@ -33,10 +33,10 @@ def part_of(name: str, parts: int) -> Column:
     return F.pmod(F.xxhash64(primary_key(name)), F.lit(parts)).cast("int")
 
 
-def _newest(spark: SparkSession, folder: str) -> tuple[int, list[tuple[int, str]], int]:
+def _newest(spark: SparkSession, folder: str, before: int | None) -> tuple[int, list[tuple[int, str]], int]:
     """The newest version's number, the folder of each of its parts, and how many parts there can be."""
     found = {int(re.search(r"/batch_id=(\d+)/", f)[1]): f for f in complete_folders(spark, folder, VERSIONS)}
-    version = max(found)
+    version = max(n for n in found if before is None or n < before)
     rows = spark.read.parquet(found[version]).collect()
     return version, [(r.part, r.path) for r in rows if r.path], rows[0].parts
 
@@ -66,25 +66,29 @@ def _read(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
             else spark.createDataFrame([], SCHEMAS[name]))
 
 
-def read(spark: SparkSession, name: str, folder: str) -> DataFrame:
-    """The newest version of a keyed table."""
-    return _read(spark, name, [path for _, path in _newest(spark, folder)[1]])
+def read(spark: SparkSession, name: str, folder: str, before: int | None = None) -> DataFrame:
+    """The newest version of a keyed table, or the newest before a given one."""
+    return _read(spark, name, [path for _, path in _newest(spark, folder, before)[1]])
 
 
-def update(name: str, folder: str, changed: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> list[int]:
+def update(name: str, folder: str, changed: DataFrame, rewrite: Callable[[DataFrame], DataFrame],
+           version: int | None = None) -> list[int]:
     """Pass the parts that hold the ``changed`` keys through ``rewrite``; return which parts these are.
 
     ``changed`` has the table's primary key.  ``rewrite`` takes rows of the table
-    and returns them with the changes made; it sees whole parts only.  One
-    update runs at a time.
+    and returns them with the changes made; it sees whole parts only, and may
+    add rows whose keys are among the changed ones.  One update runs at a time.
+
+    An update that can be tried again names its ``version``, a growing number.
+    It then starts from the version before, and counts once.
     """
     spark = changed.sparkSession
-    version, current, parts = _newest(spark, folder)
+    newest, current, parts = _newest(spark, folder, version)
     keys = changed.select(part_of(name, parts).alias("part")).distinct()
-    touched = {r.part for r in keys.collect()} & {part for part, _ in current}
+    touched = {r.part for r in keys.collect()}
     if touched:
         new = _write_parts(rewrite(_read(spark, name, [path for part, path in current if part in touched])),
                            name, parts, folder)
-        _write_version(spark, folder, version + 1,
+        _write_version(spark, folder, newest + 1 if version is None else version,
                        {part: path for part, path in current if part not in touched} | new, parts)
     return sorted(touched)

@@ -65,7 +65,9 @@ def test_a_stopped_update_changes_nothing(spark, tables, tmp_path, monkeypatch):
     # Parts may lose all their rows, and an empty table can still be updated.
     keyed_tables.update("course", folder, tables.course, lambda part: part.limit(0))
     assert keyed_tables.read(spark, "course", folder).count() == 0
-    assert keyed_tables.update("course", folder, tables.course, lambda part: part) == []
+    assert keyed_tables.update("course", folder, tables.course, lambda part: part.unionByName(tables.course))
+    assert rows(keyed_tables.read(spark, "course", folder)) == rows(tables.course)
+    assert keyed_tables.update("course", folder, tables.course.limit(0), lambda part: part) == []
 
 
 def test_a_batch_equals_rewriting_whole_tables(spark, tables, tmp_path):
