@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 PART_CHARS = 1 << 16
-_SAFE = re.compile(r"(?<=\S)(?=\s)")
+_SAFE = re.compile(r"(?<=\S)(?=[ \n])")
 
 
 @lru_cache(maxsize=2)
@@ -33,8 +33,10 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
 def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
     """Cut a long text into parts that encode to the same ids as the whole.
 
-    A cut is made only where white space follows another character: no piece of
-    the split pattern spans such a place, and none looks back over it.
+    A cut is made only where a plain space or newline follows a character that is
+    no white space: no piece of the split pattern spans such a place, and none
+    looks back over it.  Other white space is left alone, as Python and the
+    tokenizer disagree on some of it.
     """
     at = 0
     while len(text) - at > size:
