@@ -45,7 +45,8 @@ def load_constrained(spark: SparkSession, tables: dict[str, DataFrame], load_tim
     """Write the rows that load to ``out/loaded`` and the others, in full, to ``out/quarantine``.
 
     Returns ``table_name``, ``key_value`` and ``reason`` of every refused row.
-    A missing enrollment date becomes ``load_time``; nothing else is changed.
+    A missing enrollment date becomes ``load_time`` in rows that load; nothing
+    else is changed, and refused rows are set aside as they came.
     """
     loaded: dict[str, DataFrame] = {}
     refused = None
@@ -53,7 +54,8 @@ def load_constrained(spark: SparkSession, tables: dict[str, DataFrame], load_tim
         rows = tables[name]
         columns = rows.columns
         if name == "enrollment":
-            rows = rows.withColumn("enroll_date", F.coalesce("enroll_date", ntz_literal(load_time)))
+            rows = rows.withColumns({"given_date": F.col("enroll_date"),
+                                     "enroll_date": F.coalesce("enroll_date", ntz_literal(load_time))})
         references, missing = [r for r in REFERENCES if r[0] == name], None
         if references:
             missing = materialize(spark, missing_references({name: rows}, loaded, references),
@@ -62,6 +64,8 @@ def load_constrained(spark: SparkSession, tables: dict[str, DataFrame], load_tim
         loaded[name] = materialize(spark, judged.where("refusal is null").select(*columns),
                                    os.path.join(out, "loaded", name))
         bad = judged.where("refusal is not null")
+        if name == "enrollment":
+            bad = bad.withColumn("enroll_date", F.col("given_date"))
         bad.select(*columns, "refusal").write.parquet(os.path.join(out, "quarantine", name))
         keys = bad.select(F.lit(name).alias("table_name"), F.col(primary_key(name)).alias("key_value"),
                           F.col("refusal").alias("reason"))

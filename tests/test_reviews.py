@@ -147,7 +147,7 @@ def test_refused_rows_take_their_dependents_along(spark, tmp_path):
     seed.student = seed.student.withColumn("full_name", nameless)
     twice = seed.enrollment.where("enrollment_id in (1, 2)").withColumn("enrollment_id", F.col("enrollment_id") + 100)
     seed.enrollment = seed.enrollment.unionByName(twice).withColumn(
-        "enroll_date", F.when(F.col("enrollment_id") != 3, F.col("enroll_date")))
+        "enroll_date", F.when(~F.col("enrollment_id").isin(2, 3), F.col("enroll_date")))
     seed.attendance = spark.createDataFrame(
         [(1, 1, 1, True, ts(30), 5), (2, 1, 1, True, ts(30), 3), (3, 1, 1, None, ts(30), 77), (4, 1, 9, True, ts(30), None)],
         SCHEMAS["attendance"])
@@ -161,6 +161,8 @@ def test_refused_rows_take_their_dependents_along(spark, tmp_path):
     assert {tuple(r) for r in got.collect()} == expected
     loaded = {n: spark.read.parquet(os.path.join(tmp_path, "first", "loaded", n)) for n in RECORD_TABLES}
     assert loaded["enrollment"].where("enrollment_id = 3").first().enroll_date == ts(500)
+    refused = spark.read.parquet(os.path.join(tmp_path, "first", "quarantine", "enrollment"))
+    assert refused.where("enrollment_id = 2").first().enroll_date is None
     for name, table in tables.items():
         kept_out = spark.read.parquet(os.path.join(tmp_path, "first", "quarantine", name))
         assert kept_out.columns == [*table.columns, "refusal"]
