@@ -15,6 +15,7 @@ in stretches between such places, and a stretch met before isn't aligned again.
 from __future__ import annotations
 
 import base64
+import gc
 import re
 from collections.abc import Callable, Iterator
 from hashlib import sha256
@@ -93,6 +94,8 @@ class Aligner:
         for stretch, second in zip(new, self._second.encode([s[1:] for s in new], num_threads=1), strict=True):
             groups = self.groups(self._first.encode(stretch), second)
             self._known[stretch] = None if groups is None else self._value(groups)
+        # What is remembered stays; the garbage collector need not go through it again and again.
+        gc.freeze()
         values = [list(map(self._known.__getitem__, stretches)) for stretches in split]
         return [[] if None in row else row for row in values]
 

@@ -18,6 +18,7 @@ with the tasks, so executors need not see the path.
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Callable, Iterator
 from hashlib import sha256
@@ -144,6 +145,8 @@ class Codec:
             self._known = {s: self._known[s] for s in wanted if s in self._known}
             self._corrected &= wanted
         self._learn([s for s in wanted if s not in self._known])
+        # What is remembered stays; the garbage collector need not go through it again and again.
+        gc.freeze()
         known, corrected = self._known, self._corrected
         return [(list(chain.from_iterable(map(known.__getitem__, segments))),
                  sum(s in corrected for s in segments) if corrected else 0) for segments in split]
