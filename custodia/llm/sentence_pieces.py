@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import gc
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -118,7 +118,8 @@ class Codec:
 
     def _learn(self, segments: list[str]) -> None:
         """Encode new segments and check them against the library."""
-        stems: dict[str, list[int]] = {}
+        stems: dict[str, Sequence[int]] = {}
+        segments = sorted(segments, key=len)
         expected = self._library.encode([s[1:] if self._prefixed else s for s in segments], num_threads=1)
         for segment, theirs in zip(segments, expected, strict=True):
             if segment[-2:] in self._neighbours or len(segment) < 2:
@@ -127,8 +128,8 @@ class Codec:
                 # No piece joins the last character, mostly a punctuation mark, to the one before it.
                 stem = segment[:-1]
                 if stem not in stems:
-                    stems[stem] = self._to_ids(self.merge(stem))
-                ids = stems[stem] + self._to_ids([segment[-1]])
+                    stems[stem] = self._known.get(stem) or self._to_ids(self.merge(stem))
+                ids = [*stems[stem], *self._to_ids([segment[-1]])]
             if ids != theirs:
                 self._corrected.add(segment)
                 ids = theirs
