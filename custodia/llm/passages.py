@@ -7,24 +7,27 @@ it stays the smallest.  Windows shorter than a passage can't hold one and are
 dropped, which leaves about one window in 23 shingles.
 
 If a passage of 50 words stands in two texts, its smallest shingle heads a
-window in both, for every hash function.  Where windows of two functions overlap
-by a passage, their two shingles make one key.  Documents with a common key form
-a group under the smallest id among them.  All documents of a group are compared
-with one another, since the first one may hold only a part of what the others
-share: 50 words count as repeated when 8 of 9 of their shingles stand in the
-other text, which is a Jaccard similarity of 0.8 for stretches of equal length.
-A short common line rarely heads two windows, so it seldom causes a comparison.
-
-Exact copies are represented by their smallest id before any group is made.
-Large groups are compared in blocks, each of which returns for a document only
-the ranges that add something, never all pairs.
+window in both, for every hash function.  An interval join within each text
+finds the windows of different functions that overlap by a passage; their two
+heads make one key.  Documents with a common key form a group under the smallest
+id among them.  50 words count as repeated when 8 of 9 of their shingles stand
+in the other text, which is a Jaccard similarity of 0.8 for stretches of equal
+length.  A short common line rarely heads two windows, so it seldom causes a
+comparison.
+
+Groups are compared in two rounds.  First every document meets the one with the
+smallest id.  That one may hold only a part of what the others share, so
+documents with a key that no repeated range explains then meet all others of
+their group, in blocks of a bounded number of words.  Only the windows whose
+head another text has too are moved for this, as 32-bit shingle hashes, and never a
+whole text.  Exact copies are represented by their smallest id before any group
+is made.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -37,19 +40,27 @@ from custodia.runtime import materialize, new_run_folder
 
 PASSAGE_WORDS = 50
 WINDOW = PASSAGE_WORDS - SHINGLE_WORDS + 1
-BLOCK = 256
+STRAY = WINDOW // 9
+BLOCK_WORDS = 1 << 17
 _CELLS_AT_ONCE = 1 << 22
 _FOUND = "id long, start_word int, end_word int, also_in long"
 _SEEDS = np.array([0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0, 0x082EFA98EC4E6C89], np.uint64)
 
 
 def _sliding(values: np.ndarray, size: int, pick) -> np.ndarray:
-    """``pick`` (minimum or maximum) of every run of ``size`` values, by doubling."""
+    """``pick`` (minimum or maximum) of every run of ``size`` values in a row, by doubling."""
     done = 1
     while 2 * done <= size:
-        values = pick(values[:-done], values[done:])
+        values = pick(values[..., :-done], values[..., done:])
         done *= 2
-    return pick(values[:len(values) - (size - done)], values[size - done:]) if size > done else values
+    return pick(values[..., :done - size], values[..., size - done:]) if size > done else values
+
+
+def _are_heads(hashes: np.ndarray) -> np.ndarray:
+    """Which shingles are the smallest of some run of a passage's length."""
+    least = _sliding(hashes, WINDOW, np.minimum)
+    edge = np.zeros((*hashes.shape[:-1], WINDOW - 1), np.uint64)
+    return _sliding(np.concatenate([edge, least, edge], axis=-1), WINDOW, np.maximum) == hashes
 
 
 def compact_windows(hashes: np.ndarray) -> list[tuple[int, int, int]]:
@@ -63,9 +74,7 @@ def compact_windows(hashes: np.ndarray) -> list[tuple[int, int, int]]:
     n = len(hashes)
     if n < WINDOW:
         return []
-    least = _sliding(hashes, WINDOW, np.minimum)
-    edge = np.zeros(WINDOW - 1, np.uint64)
-    heads = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), WINDOW, np.maximum) == hashes)
+    heads = np.flatnonzero(_are_heads(hashes))
     first, last, open_ = {}, {}, []
     for at, h in zip(heads.tolist(), hashes[heads].tolist(), strict=True):
         while open_ and open_[-1][1] > h:
@@ -76,38 +85,81 @@ def compact_windows(hashes: np.ndarray) -> list[tuple[int, int, int]]:
     return [(at, lo, last[at]) for at, lo in first.items() if last[at] - lo + 1 >= WINDOW]
 
 
+def _narrow_shingles(text: str) -> tuple[np.ndarray, bytes]:
+    """The low 32 bits of a text's shingles, and a digest of them in full."""
+    own = shingles(word_hashes(text))
+    return own.astype(np.uint32), xxhash.xxh3_128_digest(own.tobytes())
+
+
+def _orders(own: np.ndarray) -> np.ndarray:
+    """The hashes of a text's shingles under each of the functions, one row a function."""
+    return mix(own.astype(np.uint64) ^ _SEEDS[:, None])
+
+
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for docs in batches:
         rows = []
         for doc, text in zip(docs["id"], docs["text"], strict=True):
-            own = shingles(word_hashes(text))
-            if len(own) < WINDOW:
-                continue
-            heads = []
-            for seed in _SEEDS:
-                hashes = mix(own ^ seed)
-                heads.append(hashes[[at for at, _, _ in compact_windows(hashes)]])
-            rows.append((doc, len(own) + SHINGLE_WORDS - 1, xxhash.xxh3_128_digest(own.tobytes()),
-                         np.unique(np.concatenate(heads)).view(np.int64)))
+            own, digest = _narrow_shingles(text)
+            if len(own) >= WINDOW:
+                hashes = _orders(own)
+                rows.append((doc, len(own) + SHINGLE_WORDS - 1, digest,
+                             np.unique(hashes[_are_heads(hashes)]).view(np.int64)))
         yield pd.DataFrame(rows, columns=["id", "n_words", "digest", "heads"])
 
 
-def joined_windows(own: np.ndarray, live: np.ndarray) -> np.ndarray:
-    """A key for every two ``live`` shingles that are the smallest of one passage's length."""
-    least = np.stack([_sliding(mix(own ^ seed), WINDOW, np.minimum) for seed in _SEEDS])
-    least = least[:, np.concatenate([[True], (least[:, 1:] != least[:, :-1]).any(axis=0)])]
-    held = np.isin(least, live)
-    keys = [mix(least[i] ^ mix(least[j]))[held[i] & held[j]] for i, j in combinations(range(len(_SEEDS)), 2)]
-    return np.unique(np.concatenate(keys))
+def _union(first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The union of ranges, as sorted (first, end) rows that don't touch."""
+    if not len(first):
+        return np.empty((0, 2), np.int64)
+    order = np.argsort(first)
+    first, end = first[order], np.maximum.accumulate(end[order])
+    cut = np.flatnonzero(first[1:] > end[:-1])
+    return np.stack([first[np.concatenate([[0], cut + 1])], end[np.concatenate([cut, [len(end) - 1]])]], axis=1)
+
 
+def joined_windows(own: np.ndarray, live: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Every two windows of different functions that overlap by a passage holding both heads.
 
-def _join_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Only windows with a ``live`` head count.  For each two windows, this gives a
+    key that stands for the heads and the place midway between them.  The third
+    result is the union of all live windows, as sorted (first, end) rows.  They
+    include the few shingles that a repeated run may have beyond a window.
+    """
+    hashes = _orders(own)
+    windows = np.array([(at, lo, hi, i) for i, h in enumerate(hashes) for at, lo, hi in compact_windows(h)],
+                       np.int64).reshape(-1, 4)
+    windows = windows[np.isin(hashes[windows[:, 3], windows[:, 0]], live)]
+    at, lo, hi, function = windows[np.argsort(windows[:, 0], kind="stable")].T
+    head, row = hashes[function, at], np.arange(len(at))
+    n = np.searchsorted(at, at + WINDOW) - row - 1
+    a = np.repeat(row, n)
+    b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n)
+    first = np.maximum(np.maximum(lo[a], lo[b]), at[b] - WINDOW + 1)
+    last = np.minimum(np.minimum(hi[a], hi[b]) - WINDOW + 1, at[a])
+    joined = (first <= last) & (function[a] != function[b])
+    a, b = a[joined], b[joined]
+    low, high = np.where(function[a] < function[b], (a, b), (b, a))
+    return mix(head[low] ^ mix(head[high])), (at[a] + at[b]) // 2, _union(
+        np.maximum(lo - STRAY, 0), np.minimum(hi + 1 + STRAY, len(own)))
+
+
+def _places(stretches: np.ndarray) -> np.ndarray:
+    """The place in its text of every shingle that the stretches hold."""
+    return np.concatenate([np.arange(a, b) for a, b in np.reshape(stretches, (-1, 2))])
+
+
+def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for docs in batches:
-        keys = [joined_windows(shingles(word_hashes(text)), np.asarray(live, np.int64).view(np.uint64))
-                for text, live in zip(docs["text"], docs["live"], strict=True)]
-        if keys:
-            yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64),
-                                "id": np.repeat(docs["id"].to_numpy(), [len(k) for k in keys])})
+        rows = []
+        for doc, text, live in zip(docs["id"], docs["text"], docs["live"], strict=True):
+            own, _ = _narrow_shingles(text)
+            keys, middles, held = joined_windows(own, np.asarray(live, np.int64).view(np.uint64))
+            if len(keys):
+                keys, at = np.unique(keys, return_index=True)
+                rows.append((doc, held.ravel().astype(np.int32), own[_places(held)].view(np.int32),
+                             keys.view(np.int64), middles[at].astype(np.int32)))
+        yield pd.DataFrame(rows, columns=["id", "stretches", "own", "keys", "middles"])
 
 
 def _ranges(starts: np.ndarray) -> list[tuple[int, int]]:
@@ -119,37 +171,44 @@ def _ranges(starts: np.ndarray) -> list[tuple[int, int]]:
     return [(int(starts[a]), int(starts[b]) + PASSAGE_WORDS) for a, b in zip(lows, highs, strict=True)]
 
 
-def repeated_ranges(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
+def _unbroken(places: np.ndarray) -> np.ndarray:
+    """Which runs of a passage's length have no gap."""
+    return places[WINDOW - 1:] - places[:1 - WINDOW] == WINDOW - 1
+
+
+def repeated_ranges(own: np.ndarray, other: np.ndarray, places: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Word ranges (start, end) of a text whose windows mostly stand in another one.
 
-    Both texts are given as their shingles in order.  Ranges that touch are one.
+    Both texts are given as their shingles in order, ``own`` with their places
+    if some are left out.  Ranges that touch are one.
     """
     if min(len(own), len(other)) < WINDOW:
         return []
-    if np.array_equal(own, other):
-        return [(0, len(own) + SHINGLE_WORDS - 1)]
+    places = np.arange(len(own)) if places is None else places
     shared = np.concatenate([[0], np.cumsum(np.isin(own, other))])
-    return _ranges(np.flatnonzero(9 * (shared[WINDOW:] - shared[:-WINDOW]) >= 8 * WINDOW))
+    starts = 9 * (shared[WINDOW:] - shared[:-WINDOW]) >= 8 * WINDOW
+    return _ranges(places[:1 - WINDOW][starts & _unbroken(places)])
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    at, leading = None, np.array([], np.uint64)
+    """Repeated ranges of every document and its leader; an empty range if a key stays unexplained."""
     for pairs in batches:
         rows = []
-        for leader, leader_text, doc, text in zip(pairs["leader"], pairs["leader_text"], pairs["id"], pairs["text"],
-                                                  strict=True):
-            if leader != at:
-                at, leading = leader, shingles(word_hashes(leader_text))
-            own = shingles(word_hashes(text))
-            rows += [(doc, lo, hi, leader) for lo, hi in repeated_ranges(own, leading)]
-            rows += [(leader, lo, hi, doc) for lo, hi in repeated_ranges(leading, own)]
+        for leader, leading, leader_stretches, doc, own, stretches, middles in pairs[
+                ["leader", "leader_own", "leader_stretches", "id", "own", "stretches", "middles"]].itertuples(index=False):
+            found = repeated_ranges(own, leading, _places(stretches))
+            rows += [(doc, lo, hi, leader) for lo, hi in found]
+            rows += [(leader, lo, hi, doc) for lo, hi in repeated_ranges(leading, own, _places(leader_stretches))]
+            if not all(any(lo <= m < hi for lo, hi in found) for m in middles):
+                rows.append((doc, 0, 0, leader))
         yield pd.DataFrame(rows, columns=["id", "start_word", "end_word", "also_in"])
 
 
-def ranges_in_others(texts: list[np.ndarray], blocks: np.ndarray) -> list[tuple[int, int, int, int]]:
+def ranges_in_others(texts: list[np.ndarray], blocks: np.ndarray,
+                     places: list[np.ndarray] | None = None) -> list[tuple[int, int, int, int]]:
     """(text, start, end, other text) for the repeated ranges among several texts.
 
-    Texts are given as their shingles in order.  Others are tried in order, and
+    Texts are given as their shingles in order, with their places if some are left out.  Others are tried in order, and
     one is named only if it holds a passage that those before it don't.  If there
     are two blocks, texts are compared with those of the other block only.
     """
@@ -159,6 +218,8 @@ def ranges_in_others(texts: list[np.ndarray], blocks: np.ndarray) -> list[tuple[
     held, owner = held[order], owner[order]
     across, out = len(np.unique(blocks)) > 1, []
     for i, own in enumerate(texts):
+        at = np.arange(len(own)) if places is None else places[i]
+        unbroken = _unbroken(at)
         low = np.searchsorted(held, own)
         n = np.searchsorted(held, own, "right") - low
         place = np.repeat(np.arange(len(own)), n)
@@ -174,38 +235,54 @@ def ranges_in_others(texts: list[np.ndarray], blocks: np.ndarray) -> list[tuple[
             shared = np.zeros((min(step, len(others) - first), len(own) + 1), np.int32)
             shared[who[part] - first, place[part] + 1] = 1
             np.cumsum(shared, axis=1, out=shared)
-            starts = 9 * (shared[:, WINDOW:] - shared[:, :-WINDOW]) >= 8 * WINDOW
+            starts = (9 * (shared[:, WINDOW:] - shared[:, :-WINDOW]) >= 8 * WINDOW) & unbroken
             while (adds := (starts & ~seen).any(axis=1)).any():
                 j = int(adds.argmax())
                 seen |= starts[j]
-                out += [(i, lo, hi, int(others[first + j])) for lo, hi in _ranges(np.flatnonzero(starts[j]))]
+                out += [(i, lo, hi, int(others[first + j])) for lo, hi in _ranges(at[:1 - WINDOW][starts[j]])]
     return out
 
 
 def _compare_block(block: pd.DataFrame) -> pd.DataFrame:
     block = block.sort_values("id")
     ids = block["id"].to_numpy()
-    found = ranges_in_others([shingles(word_hashes(t)) for t in block["text"]], block["own"].to_numpy())
+    found = ranges_in_others(list(block["own"]), block["block"].to_numpy(), [_places(s) for s in block["stretches"]])
     return pd.DataFrame([(ids[i], lo, hi, ids[j]) for i, lo, hi, j in found],
                         columns=["id", "start_word", "end_word", "also_in"])
 
 
 def _groups(keys: DataFrame) -> DataFrame:
-    """Distinct ``leader``, ``id``: documents that share a key with the key's smallest id."""
-    leaders = (keys.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-               .where("last > leader").select("key", "leader"))
-    return keys.join(leaders, "key").where("id <> leader").select("leader", "id").distinct()
+    """``leader``, ``id``, ``middles``: documents that share keys with the smallest id of these keys.
+
+    ``middles`` are the places of the keys that further documents have too.
+    """
+    leaders = (keys.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1"))
+    return (keys.join(leaders, "key").where("id <> leader").groupBy("leader", "id")
+            .agg(F.collect_set(F.when(F.col("n") > 2, F.col("middle"))).alias("middles")))
 
 
-def _among_followers(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Repeated ranges among the documents of each group besides its leader, in blocks."""
-    sizes = (pairs.groupBy("leader").agg(F.count("*").alias("n")).where("n > 1")
-             .select("leader", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("own")
-    across = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    members = pairs.join(sizes, "leader").select("leader", "id", own, "blocks").select("leader", "id", "own", across)
-    return (members.withColumn("a", F.least("own", "other")).withColumn("b", F.greatest("own", "other"))
-            .join(texts, "id").groupBy("leader", "a", "b").applyInPandas(_compare_block, _FOUND))
+def _open_with_others(pairs: DataFrame, unexplained: DataFrame, held: DataFrame) -> DataFrame:
+    """Repeated ranges of unexplained documents in all others of their group, in blocks.
+
+    Unexplained documents fill the first blocks of a group and all others the
+    rest.  Two blocks meet if the first holds unexplained ones.
+    """
+    members = (pairs.select("leader", "id").join(unexplained.select("leader").distinct(), "leader")
+               .join(unexplained.withColumn("is_open", F.lit(True)), ["leader", "id"], "left")
+               .join(held.select("id", F.size("own").alias("n")), "id"))
+    blocks = F.ceil(F.sum("n") / BLOCK_WORDS).cast("int")
+    sizes = (members.groupBy("leader", F.coalesce("is_open", F.lit(False)).alias("is_open")).agg(blocks.alias("n"))
+             .groupBy("leader").agg(F.sum(F.when(F.col("is_open"), F.col("n"))).cast("int").alias("n_open"),
+                                    F.coalesce(F.sum(F.when(~F.col("is_open"), F.col("n"))), F.lit(0)).cast("int")
+                                    .alias("n_closed")))
+    own = F.when(F.col("is_open"), F.pmod(F.xxhash64("id"), F.col("n_open"))).otherwise(
+        F.col("n_open") + F.pmod(F.xxhash64("id"), F.col("n_closed"))).cast("int")
+    last = F.when(F.col("is_open"), F.col("n_open") + F.col("n_closed")).otherwise(F.col("n_open")) - 1
+    return (members.drop("n").join(sizes, "leader")
+            .select("leader", "id", own.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+            .withColumns({"a": F.least("block", "other"), "b": F.greatest("block", "other")})
+            .join(held.select("id", "own", "stretches"), "id")
+            .groupBy("leader", "a", "b").applyInPandas(_compare_block, _FOUND))
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
@@ -215,7 +292,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
     Words are counted from 0 and the end is exclusive.  ``also_in`` is the
     smallest id of a document found to hold the passage.  Documents
     of fewer than 50 words, NULL texts and rows without an id have no passages;
-    rows that repeat an id count once.  An empty table gives an empty result.
+    rows that repeat an id count once, and of different texts with one id the
+    first in order is compared.  An empty table gives an empty result.
     Other columns are ignored.
     """
     folder = new_run_folder(spark, "passages")
@@ -223,24 +301,32 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
     signed = materialize(spark, texts.mapInPandas(
         _sign, "id long, n_words int, digest binary, heads array<long>"), os.path.join(folder, "signed"))
     sets = signed.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    copies = (signed.select("digest", "id", "n_words").join(sets.where("last > first"), "digest")
-              .where("id <> first").select("id", "first", "n_words").distinct())
+    copies = materialize(
+        spark, signed.select("digest", "id", "n_words").join(sets.where("last > first"), "digest")
+        .where("id <> first").select("digest", "id", "first", "n_words").distinct(), os.path.join(folder, "copies"))
     whole = copies.select("id", F.lit(0).alias("start_word"), F.col("n_words").alias("end_word"),
                           F.col("first").alias("also_in"))
     whole = whole.unionByName(copies.groupBy(F.col("first").alias("id"), F.col("n_words").alias("end_word"))
                               .agg(F.min("id").alias("also_in")).withColumn("start_word", F.lit(0)))
 
-    heads = (signed.join(sets.select("digest", F.col("first").alias("id")), ["digest", "id"])
+    heads = (signed.join(copies.select("digest", "id"), ["digest", "id"], "left_anti")
              .select("id", F.explode("heads").alias("head")))
     shared = heads.groupBy("head").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("head")
-    live = heads.join(shared, "head").groupBy("id").agg(F.collect_set("head").alias("live")).where("size(live) > 1")
-    held = materialize(spark, texts.join(live, "id").dropDuplicates(["id"]), os.path.join(folder, "texts"))
-    keys = materialize(spark, held.mapInPandas(_join_windows, "key long, id long"), os.path.join(folder, "keys"))
+    live = heads.join(shared, "head").groupBy("id").agg(F.collect_set("head").alias("live"))
+    held = materialize(
+        spark, texts.join(live, "id").groupBy("id").agg(F.min("text").alias("text"), F.first("live").alias("live"))
+        .mapInPandas(_cut, "id long, stretches array<int>, own array<int>, keys array<long>, middles array<int>"),
+        os.path.join(folder, "held"))
+    keys = (held.select("id", F.explode(F.arrays_zip("keys", "middles")).alias("k"))
+            .select("id", F.col("k.keys").alias("key"), F.col("k.middles").alias("middle")))
     pairs = materialize(spark, _groups(keys), os.path.join(folder, "pairs"))
-    held = held.select("id", "text")
-    with_leaders = (pairs.join(held, "id")
-                    .join(held.select(F.col("id").alias("leader"), F.col("text").alias("leader_text")), "leader")
-                    .mapInPandas(_compare, _FOUND))
-    found = with_leaders.unionByName(_among_followers(pairs, held)).unionByName(whole)
+    held = held.select("id", "own", "stretches")
+    leading = held.select(F.col("id").alias("leader"), F.col("own").alias("leader_own"),
+                          F.col("stretches").alias("leader_stretches"))
+    compared = materialize(spark, pairs.join(held, "id").join(leading, "leader").mapInPandas(_compare, _FOUND),
+                           os.path.join(folder, "compared"))
+    unexplained = compared.where("end_word = 0").select(F.col("also_in").alias("leader"), "id")
+    found = (compared.where("end_word > 0").unionByName(_open_with_others(pairs, unexplained, held))
+             .unionByName(whole))
     return (found.groupBy("id", "start_word", "end_word").agg(F.min("also_in").alias("also_in"))
             .withColumnRenamed("id", id_col))
