@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from custodia.errors import AccessDenied
 from custodia.functions import crypto
 from custodia.functions import jsonfields as J
+from custodia.operators.joins import bounded_broadcast
 from custodia.operators.policy import Principal, require, with_actor
 from custodia.schemas import ROLES
 from custodia.sources.portal_log import commands
@@ -251,20 +252,21 @@ def profile_visibility(users: DataFrame, ta_course: DataFrame, enrollment: DataF
                        student: DataFrame) -> DataFrame:
     """For every TA account at once: the distinct students whose profile it may open.
 
-    Enrollment is first reduced to distinct (course, student) pairs and
-    joined to the students' levels, so repeated enrollments never multiply.
+    A TA and a student often share several courses.  Both sides carry the list
+    of their courses, and a pair counts only at the smallest one they share, so
+    every pair comes up once and none has to be held to find repeats.
     """
-    tas = users.where(F.col("role") == "TA").select(
-        F.col("user_id").alias("ta_user_id"), F.col("clearance_level").alias("ta_clearance"))
-    assign = (ta_course.select("ta_user_id", "course_id").dropDuplicates()
-              .join(tas, "ta_user_id"))
-    st = student.where(F.col("clearance_level").isNotNull()).select(
-        "student_id", F.col("clearance_level").alias("st_clearance"))
-    enrolled = (enrollment.select("course_id", "student_id").dropDuplicates()
-                .join(st, "student_id"))
-    return (enrolled.join(assign, "course_id")
-            .where(F.col("st_clearance") <= F.col("ta_clearance"))
-            .select("ta_user_id", "student_id").dropDuplicates())
+    tas = (users.where(F.col("role") == "TA").groupBy(F.col("user_id").alias("ta_user_id"))
+           .agg(F.max("clearance_level").alias("ta_clearance")))
+    assign = (ta_course.groupBy("ta_user_id").agg(F.collect_set("course_id").alias("taught")).join(tas, "ta_user_id")
+              .withColumn("course_id", F.explode("taught")))
+    st = student.groupBy("student_id").agg(F.min("clearance_level").alias("st_clearance"))
+    enrolled = (enrollment.groupBy("student_id").agg(F.collect_set("course_id").alias("attended"))
+                .join(st, "student_id").withColumn("course_id", F.explode("attended")))
+    return (enrolled.join(bounded_broadcast(assign), "course_id")
+            .where((F.col("st_clearance") <= F.col("ta_clearance"))
+                   & (F.col("course_id") == F.array_min(F.array_intersect("attended", "taught"))))
+            .select("ta_user_id", "student_id"))
 
 
 # ---------------------------------------------------------------- student profiles
