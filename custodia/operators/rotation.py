@@ -22,21 +22,29 @@ CELLS: dict[str, Callable[..., Column]] = {
 NEW, OLD, NONE = "NEW", "OLD", "NONE"
 
 
-def fitting_key(column: str, keys: dict[str, bytes]) -> Column:
-    """The name of the first key that fits a cell, NONE if none does, NULL for a NULL cell."""
-    fits = F.coalesce(*[F.when(CELLS[column](column, key).isNotNull(), name) for name, key in keys.items()], F.lit(NONE))
-    return F.when(F.col(column).isNotNull(), fits)
+def _tried(grades: DataFrame, column: str, keys: dict[str, bytes]) -> tuple[DataFrame, Column, dict[str, Column]]:
+    """Decrypt a cell with one key after the other until one fits.
 
-
-def read_with_any(column: str, keys: dict[str, bytes]) -> Column:
-    """The typed value of a cell under the first key that fits it, else NULL."""
-    return F.coalesce(*[CELLS[column](column, key) for key in keys.values()])
+    Gives the table with a helper column per key, the name of the key that fits
+    (NONE if none does, NULL for a NULL cell), and the value read under each key.
+    Every key is tried at most once, and none after the one that fits.
+    """
+    read: dict[str, Column] = {}
+    for name, key in keys.items():
+        is_open = F.col(column).isNotNull()
+        for earlier in read.values():
+            is_open &= earlier.isNull()
+        helper = f"__{column}_{name}"
+        grades = grades.withColumn(helper, F.when(is_open, CELLS[column](column, key)))
+        read[name] = F.col(helper)
+    fits = F.coalesce(*[F.when(value.isNotNull(), name) for name, value in read.items()], F.lit(NONE))
+    return grades, F.when(F.col(column).isNotNull(), fits), read
 
 
 def readable_grades(grades: DataFrame, keys: dict[str, bytes]) -> DataFrame:
     """``grade_id``, ``grade`` and the key ``found_under`` which it was read."""
-    return grades.select("grade_id", read_with_any("grade_enc", keys).alias("grade"),
-                         fitting_key("grade_enc", keys).alias("found_under"))
+    tried, found, read = _tried(grades.select("grade_id", "grade_enc"), "grade_enc", keys)
+    return tried.select("grade_id", F.coalesce(*read.values()).alias("grade"), found.alias("found_under"))
 
 
 def finish_rotation(grades: DataFrame, old: bytes, new: bytes) -> DataFrame:
@@ -45,12 +53,11 @@ def finish_rotation(grades: DataFrame, old: bytes, new: bytes) -> DataFrame:
     Cells already under the new key and unreadable ones keep their bytes, so a
     second run changes nothing.
     """
-    keys = {NEW: new, OLD: old}
-    moved, unreadable = {}, []
+    tried, moved, unreadable = grades, {}, []
     for column in CELLS:
-        found = fitting_key(column, keys)
+        tried, found, _ = _tried(tried, column, {NEW: new, OLD: old})
         moved[column] = F.when(found == OLD, crypto.encrypt(crypto.decrypt_text(column, old), new)).otherwise(
             F.col(column))
         unreadable.append(F.when(found == NONE, column))
-    return grades.select(*[moved.get(c, F.col(c)).alias(c) for c in grades.columns],
-                         F.concat_ws(",", *unreadable).alias("unreadable"))
+    return tried.select(*[moved.get(c, F.col(c)).alias(c) for c in grades.columns],
+                        F.concat_ws(",", *unreadable).alias("unreadable"))

@@ -40,3 +40,14 @@ def test_half_rotated_grades(spark, data_dir, tmp_path):
     unreadable = spark.read.parquet(str(tmp_path / "grades")).where(F.length("unreadable") > 0)
     assert {r.grade_id for r in unreadable.collect() if "grade_enc" in r.unreadable} == {
         r.grade_id for r in found if r.found_under == "NONE"}
+
+
+def test_a_rotation_decrypts_each_cell_at_most_once_per_key(spark):
+    cells = spark.range(2).select(F.col("id").alias("grade_id"), *[F.lit(None).cast("binary").alias(c)
+                                                                  for c in rotation.CELLS])
+    keys = {rotation.NEW: OTHER_KEY, rotation.OLD: bytes.fromhex(EXPORT_KEY)}
+    for column, decode in rotation.CELLS.items():
+        plan = cells.select(decode(column, OTHER_KEY).alias("value"))._jdf.queryExecution().analyzed().toString()
+        assert plan.count("try_aes_decrypt") == 1
+    plan = rotation.readable_grades(cells, keys)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("try_aes_decrypt") == len(keys)
