@@ -90,3 +90,15 @@ def test_a_burst_of_failed_logins_counts_however_late_it_lands(seed_spark, tmp_p
                                      TEST_KEY).awaitTermination()
     assert [tuple(r) for r in windows.login_failure_bursts(spark, out).collect()] == [
         ("ta.one", ts(0), 6)]
+
+
+def test_failed_logins_do_not_send_the_accounts_through_the_driver(spark):
+    # Usernames and passwords are made up for this test.
+    creds = spark.createDataFrame([("ann", "right"), ("bob", None)], "username string, password string")
+    attempts = spark.createDataFrame(
+        [(1, " ann ", "right"), (2, "ann", "wrong"), (3, "bob", None), (4, "", "right"), (5, None, "x"),
+         (None, "ann", "wrong")], "attempt_id long, username string, password string"
+    ).withColumn("attempted_at", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
+    failed = windows.failed_logins(attempts, creds)
+    assert sorted(r.attempt_id for r in failed.collect()) == [2, 3, 4, 5]
+    assert "Broadcast" not in failed._jdf.queryExecution().executedPlan().toString()
