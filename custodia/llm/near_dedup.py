@@ -31,11 +31,14 @@ from pyspark.sql import functions as F
 
 from custodia.llm.components import connected_components
 from custodia.llm.words import shingle_set
+from custodia.operators.joins import bounded_broadcast
 from custodia.runtime import materialize, new_run_folder
 
 COLLECTION = 12
 MINHASHES = 3
 BLOCK = 256
+# A list of ids alone is small: this many take about 200 MB in a task's process.
+MAX_SENT_IDS = 4_000_000
 _SETS_AT_ONCE = 1 << 14
 _COLUMNS_AT_ONCE = 1 << 13
 
@@ -147,11 +150,20 @@ def _clusters(signed: DataFrame) -> DataFrame:
             .where("id <> leader").select("leader", "id").distinct())
 
 
+def texts_of(texts: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One text per document of the clusters.
+
+    The ids go to the texts while there are at most MAX_SENT_IDS, so that texts
+    near nothing are never moved.
+    """
+    involved = clusters.select("id").union(clusters.select("leader")).distinct()
+    return texts.join(bounded_broadcast(involved, MAX_SENT_IDS), "id").dropDuplicates(["id"])
+
+
 def _links(spark: SparkSession, texts: DataFrame, clusters: DataFrame, folder: str,
            min_percent: int) -> DataFrame:
     """Links that connect all documents of each cluster that are connected in truth."""
-    involved = clusters.select("id").union(clusters.select("leader")).distinct()
-    texts = materialize(spark, texts.join(involved, "id").dropDuplicates(["id"]), os.path.join(folder, "texts"))
+    texts = materialize(spark, texts_of(texts, clusters), os.path.join(folder, "texts"))
     leader_texts = texts.select(F.col("id").alias("leader"), F.col("text").alias("leader_text"))
     checked = materialize(
         spark, clusters.join(texts, "id").join(leader_texts, "leader")
